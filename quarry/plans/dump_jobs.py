@@ -14,6 +14,7 @@ from quarry.functions.text import analyze
 from quarry.operators import revisions as R
 from quarry.plans import index as I
 DEFAULT_QUERY = "lohal tin mivin"  # a default keyword query for dump corpora
+from quarry.plans import sql_fragments as S
 from quarry.sources import dumps as D
 from quarry.sources import storage
 from quarry.sources.tables import read_dump_files, read_revisions, read_xml_dump_files
@@ -222,3 +223,90 @@ def index_snapshot_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     """Documents of folder input as they stood at ``as_of``, by revision time."""
     docs = D.pages_as_documents(dump_pages(spark, root))
     return R.merge_documents(docs, R.revisions_as_of(read_revisions(spark, root), as_of))
+
+
+# --- DuckDB statements of the results --------------------------------------------------------
+
+_INPUT = S.json_pages_sql(("input",))
+_CURRENT = S.json_pages_sql(CURRENT_FOLDERS)
+DUMP_PAGES_SQL = f"WITH {_INPUT}\nSELECT file_id, pos, id, title, content FROM pages"
+LEGACY_DUMP_PAGES_SQL = f"WITH {S.json_pages_sql((LEGACY_FOLDER,), D.LEGACY)}\nSELECT file_id, pos, id, title, content FROM pages"
+DUMP_COUNT_SQL = "SELECT split_part(path, '/', 1) AS folder, count(*)::BIGINT AS n_files FROM dump_files GROUP BY 1"
+DUPLICATE_PAGE_IDS_SQL = f"""WITH {_CURRENT}
+SELECT id, count(*)::BIGINT AS n_entries, count(DISTINCT file_id)::BIGINT AS n_files,
+  count(DISTINCT (coalesce(title, chr(0)) || chr(1) || coalesce(content, chr(0)))) = 1
+    AND count(DISTINCT title IS NULL) = 1 AND count(DISTINCT content IS NULL) = 1 AS same_text
+FROM pages WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+ID_TRUNCATION_COLLISIONS_SQL = f"""WITH {_CURRENT}, ids AS (SELECT DISTINCT id FROM pages WHERE id IS NOT NULL)
+SELECT (id % 4294967296 + 4294967296) % 4294967296 AS low, count(*)::BIGINT AS n_ids, min(id) AS min_id, max(id) AS max_id
+FROM ids GROUP BY 1 HAVING count(*) >= 2"""
+_ALL_CURRENT = S.json_pages_sql(CURRENT_FOLDERS + (LEGACY_FOLDER,))
+CORPUS_PROFILE_SQL = f"""WITH {_ALL_CURRENT},
+lp AS (
+  SELECT folder, id, CASE WHEN folder = 'legacy' THEN pg->>'$.revision.text.__text'
+                     ELSE pg->>'$.revision.text.content' END AS content
+  FROM raw_pages JOIN pages USING (file_id, folder, pos)
+),
+toks AS (SELECT folder, id, content, len({S.analyze_sql('content')}) AS n FROM lp),
+per_file AS (SELECT folder, count(*)::BIGINT AS n_files, count(reason)::BIGINT AS n_bad FROM cls GROUP BY folder),
+per_page AS (
+  SELECT folder, count(*) AS n_pages, count(DISTINCT id) AS n_ids, count(*) FILTER (WHERE content IS NULL) AS n_null_text,
+         count(*) FILTER (WHERE n = 0) AS n_no_tokens, sum(n) AS n_tokens
+  FROM toks GROUP BY folder
+)
+SELECT folder, n_files, n_bad, coalesce(n_pages, 0)::BIGINT AS n_pages, coalesce(n_ids, 0)::BIGINT AS n_ids,
+  coalesce(n_null_text, 0)::BIGINT AS n_null_text, coalesce(n_no_tokens, 0)::BIGINT AS n_no_tokens,
+  coalesce(n_tokens, 0)::BIGINT AS n_tokens,
+  CASE WHEN coalesce(n_pages, 0) > 0 THEN n_tokens::DOUBLE / n_pages END AS avg_len
+FROM per_file LEFT JOIN per_page USING (folder)"""
+BUILD_INDEX_SQL = f"WITH {_INPUT}\nSELECT id, {S.analyze_sql('content')} AS words_clean FROM pages"
+STORED_TOKENS_SQL = BUILD_INDEX_SQL
+LEGACY_BUILD_INDEX_SQL = f"WITH {S.json_pages_sql((LEGACY_FOLDER,), D.LEGACY)}\nSELECT id, {S.analyze_sql('content')} AS words_clean FROM pages"
+STORED_DOCUMENTS_SQL = f"WITH {_INPUT}\nSELECT id, title, content FROM pages"
+BUILD_AND_SEARCH_SQL = S.top_k_sql(DEFAULT_QUERY, 10, "additive", S.pages_rows_sql(("input",)))
+SEARCH_STORED_INDEX_SQL = BUILD_AND_SEARCH_SQL
+
+_DEDUP = "revs AS (SELECT DISTINCT * FROM revisions)"
+_LATEST = f"""{_DEDUP},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_ts DESC, rev_id DESC) AS rn FROM revs
+  ) WHERE rn = 1
+)"""
+DEDUP_REVISIONS_SQL = f"""WITH {_DEDUP}
+SELECT rev_id, page_id, action, title, content, editor, comment, rev_ts::TIMESTAMP AS rev_ts, ingest_ts::TIMESTAMP AS ingest_ts FROM revs"""
+LATEST_REVISIONS_SQL = f"""WITH {_LATEST}
+SELECT page_id, rev_id, action, title, content, rev_ts::TIMESTAMP AS rev_ts FROM latest"""
+LATE_REVISIONS_SQL = f"""WITH {_DEDUP}
+SELECT rev_id, page_id, rev_ts::TIMESTAMP AS rev_ts, ingest_ts::TIMESTAMP AS ingest_ts,
+  (epoch_us(ingest_ts) - epoch_us(rev_ts)) / 1e6 AS delay_s
+FROM revs WHERE epoch_us(ingest_ts) - epoch_us(rev_ts) > 86400000000"""
+PAGE_HISTORY_STATS_SQL = f"""WITH {_DEDUP}
+SELECT page_id, count(*)::BIGINT AS n_revisions, count(DISTINCT editor)::BIGINT AS n_editors,
+  count(*) FILTER (WHERE editor IS NULL)::BIGINT AS n_anonymous,
+  count(*) FILTER (WHERE action = 'delete')::BIGINT AS n_deletes,
+  min(rev_ts)::TIMESTAMP AS first_ts, max(rev_ts)::TIMESTAMP AS last_ts
+FROM revs GROUP BY page_id"""
+
+
+def _merged_sql(where: str = "TRUE") -> str:
+    return f"""WITH {_INPUT},
+revs AS (SELECT DISTINCT * FROM revisions WHERE {where}),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_ts DESC, rev_id DESC) AS rn FROM revs
+  ) WHERE rn = 1
+),
+merged AS (
+  SELECT id, title, content FROM pages WHERE id NOT IN (SELECT page_id FROM latest) OR id IS NULL
+  UNION ALL
+  SELECT page_id AS id, title, content FROM latest WHERE action <> 'delete'
+)"""
+
+
+UPSERT_INDEX_SQL = f"{_merged_sql()}\nSELECT id, title, content, {S.analyze_sql('content')} AS words_clean FROM merged"
+INDEX_SNAPSHOT_AS_OF_SQL = f"""{_merged_sql(f"rev_ts <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00'")}
+SELECT id, title, content FROM merged"""
+_MERGED_ROWS = _merged_sql()[len("WITH "):] + f""",
+doc_rows AS (SELECT row_number() OVER () AS rid, id, {S.analyze_sql('content')} AS w FROM merged)"""
+SEARCH_UPDATED_INDEX_SQL = S.top_k_sql(DEFAULT_QUERY, 10, "additive", _MERGED_ROWS)

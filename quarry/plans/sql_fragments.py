@@ -57,9 +57,9 @@ q AS (
 )"""
 
 
-def dense_grid_sql(query: str) -> str:
-    """CTEs ``doc_rows, q, tok, grid, stats`` ending in ``grid(rid, id, doc_len, term, qtf, tf)``."""
-    return f"""WITH {DOCUMENT_ROWS},
+def dense_grid_sql(query: str, rows_cte: str = DOCUMENT_ROWS) -> str:
+    """CTEs ``doc_rows, q, tok, grid, stats, dfs, scored`` over ``doc_rows(rid, id, w)``."""
+    return f"""WITH {rows_cte},
 {query_terms_sql(query)},
 tok AS (SELECT rid, unnest(w) AS t FROM doc_rows),
 counts AS (SELECT rid, t, count(*) AS c FROM tok GROUP BY rid, t),
@@ -82,14 +82,58 @@ scored AS (
 )"""
 
 
-def id_scores_sql(query: str, mode: str = "additive") -> str:
+def id_scores_sql(query: str, mode: str = "additive", rows_cte: str = DOCUMENT_ROWS) -> str:
     part = "qtf * (idf_add + sat)" if mode == "additive" else "qtf * idf_ok * sat"
-    return f"""{dense_grid_sql(query)},
+    return f"""{dense_grid_sql(query, rows_cte)},
 id_scores AS (SELECT id, round(sum({part}), 6)::DOUBLE AS score FROM scored GROUP BY id)"""
 
 
-def top_k_sql(query: str, k: int = 10, mode: str = "additive") -> str:
-    return f"""{id_scores_sql(query, mode)}
+def top_k_sql(query: str, k: int = 10, mode: str = "additive", rows_cte: str = DOCUMENT_ROWS) -> str:
+    return f"""{id_scores_sql(query, mode, rows_cte)}
 SELECT rank::INTEGER AS rank, id, score FROM (
   SELECT row_number() OVER (ORDER BY score DESC, id ASC) AS rank, id, score FROM id_scores
 ) WHERE rank <= {int(k)} ORDER BY rank"""
+
+
+def json_pages_sql(folders: tuple[str, ...], text_field: str = "content") -> str:
+    """CTEs ending in ``pages(file_id, folder, pos, id, title, content)`` for good JSON dumps.
+
+    A file's reason follows the same order as the Spark reader: not one JSON object, then a
+    ``mediawiki`` or ``page`` of the wrong shape, then a page id that is not an integer.
+    """
+    in_list = ", ".join(sql_str(f) for f in folders)
+    return f"""f AS (
+  SELECT file_id, path, split_part(path, '/', 1) AS folder,
+         CASE WHEN json_valid(body) THEN body::JSON END AS j
+  FROM dump_files
+),
+cls AS (
+  SELECT file_id, path, folder, j,
+    CASE
+      WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+      WHEN coalesce(json_type(j, '$.mediawiki'), 'NULL') NOT IN ('OBJECT', 'NULL') THEN 'page_not_array'
+      WHEN coalesce(json_type(j, '$.mediawiki.page'), 'NULL') NOT IN ('ARRAY', 'NULL') THEN 'page_not_array'
+      WHEN json_type(j, '$.mediawiki.page') = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(
+        json_extract(j, '$.mediawiki.page[*]'), lambda x: json_type(x) = 'OBJECT')), true) THEN 'page_not_array'
+      WHEN json_type(j, '$.mediawiki.page') = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(
+        json_extract(j, '$.mediawiki.page[*]'),
+        lambda x: coalesce(json_type(x, '$.id'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT'))), true) THEN 'bad_page'
+    END AS reason
+  FROM f
+),
+arr AS (
+  SELECT file_id, folder, json_extract(j, '$.mediawiki.page[*]') AS a FROM cls
+  WHERE reason IS NULL AND json_type(j, '$.mediawiki.page') = 'ARRAY' AND folder IN ({in_list})
+),
+raw_pages AS (SELECT file_id, folder, unnest(range(len(a))) AS pos, unnest(a) AS pg FROM arr),
+pages AS (
+  SELECT file_id::BIGINT AS file_id, folder, pos::INTEGER AS pos, (pg->>'$.id')::BIGINT AS id,
+         pg->>'$.title' AS title, pg->>'$.revision.text.{text_field}' AS content
+  FROM raw_pages
+)"""
+
+
+def pages_rows_sql(folders: tuple[str, ...], text_field: str = "content") -> str:
+    """``doc_rows(rid, id, w)`` over the JSON page rows of some folders."""
+    return f"""{json_pages_sql(folders, text_field)},
+doc_rows AS (SELECT row_number() OVER () AS rid, id, {analyze_sql('content')} AS w FROM pages)"""
