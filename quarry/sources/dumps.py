@@ -235,7 +235,7 @@ def read_dump_folder(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_id`` is a stable hash of the file's full path, so reruns give the same ids.
     """
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     full = F.col("_metadata.file_path")
     return raw.select(F.xxhash64(full).alias("file_id"), full.alias("path"), F.col("value").alias("body"))
 
