@@ -7,8 +7,8 @@ The analyzer has three stages, applied in order, with no stemming:
    number between two words leaves two adjacent separators behind.
 2. ``tokenize``: split at every single white-space character. Empty tokens from leading or
    repeated white space are kept; trailing white space is dropped first. This is the rule of
-   Spark ML's ``Tokenizer`` (Java's ``String.split``), re-expressed with SQL functions so it
-   stays inside whole-stage code generation and is null-safe.
+   Spark ML's ``Tokenizer`` (Java's ``String.split``), re-expressed with built-in SQL functions
+   so it runs in the JVM, composes with other expressions and is null-safe.
 3. ``remove_stop_words``: drop tokens that equal an entry of Spark's default English stop list,
    keeping order, repeats and empty tokens.
 
@@ -61,20 +61,35 @@ def clean_text(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), _NOT_LETTER_OR_SPACE, ""))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``, which may use it many times.
+
+    Expressions under a higher-order function run without common-subexpression elimination,
+    so a text used three times would be cleaned three times; binding it to a lambda variable
+    computes it once per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def tokenize(c: Column | str) -> Column:
     """Split lower-cased text at each white-space character, as Spark ML's Tokenizer does.
 
     ``""`` gives ``[""]``, a non-empty text of only white space gives ``[]``, trailing white
     space is dropped, and inner or leading empty tokens are kept. Null gives ``[]``.
     """
-    text = F.lower(_col(c))
-    trimmed = F.regexp_replace(text, _TRAILING_SPACE, "")
     empty: Column = F.array().cast("array<string>")
-    return (
-        F.when(text.isNull(), empty)
-        .when((F.length(trimmed) == 0) & (F.length(text) > 0), empty)
-        .otherwise(F.split(trimmed, _SPACE, -1))
-    )
+
+    def on_text(text: Column) -> Column:
+        def on_trimmed(trimmed: Column) -> Column:
+            return (
+                F.when(text.isNull(), empty)
+                .when((F.length(trimmed) == 0) & (F.length(text) > 0), empty)
+                .otherwise(F.split(trimmed, _SPACE, -1))
+            )
+
+        return _let(F.regexp_replace(text, _TRAILING_SPACE, ""), on_trimmed)
+
+    return _let(F.lower(_col(c)), on_text)
 
 
 def remove_stop_words(c: Column | str, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:

@@ -1,16 +1,15 @@
 """Many keyword queries at once, as joins against postings instead of one scan per query.
 
-Input: a corpus table ``(corpus, id, words_clean)`` holding any number of corpora, and a
-request table. Requests whose analyzed terms, corpus, scoring mode and parameters agree are
+Input: a ``SearchIndex`` (or a corpus table ``(corpus, id, words_clean)`` to derive one from)
+holding any number of corpora, and a request table. Requests whose analyzed terms, corpus, scoring mode and parameters agree are
 answered once: a popular query costs the same as a rare one.
 
 Plan:
 
-1. Postings ``(corpus, term, _rid, id, tf, doc_len)`` come from the token tables (per-row
-   counts combined map-side). Only postings of terms some query holds are kept, by a semi-join
-   with the distinct query terms.
-2. ``df`` per (corpus, term) is a count over those postings; ``N`` and ``avg`` per corpus are
-   one aggregate of the token table.
+1. Postings ``(corpus, term, _rid, id, tf, doc_len)``, ``df`` per (corpus, term), rows per id
+   and ``N``/``avg`` per corpus are built once from the token tables and stored; postings are
+   sorted by term, so only the row groups of query terms are read.
+2. Query terms look up their ``df`` and the corpus statistics: small joins.
 3. Every (query, posting) pair of a shared term contributes ``qtf * sat`` (additive) or
    ``qtf * idf * sat`` (okapi). Contributions are summed by (query, id).
 4. Documents that match nothing still score: ``n_rows(id) * C`` with ``C = sum qtf * idf``
@@ -25,12 +24,15 @@ Plan:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scoring import DEFAULT_B, DEFAULT_K1, round_score
 from quarry.functions.text import analyze
 from quarry.operators.analysis import term_counts
+from quarry.sources import storage
 
 DEFAULT_K = 10
 ANSWER_COLUMNS = ("request_id", "rank", "id", "score")
@@ -72,6 +74,28 @@ def distinct_queries(normalized: DataFrame, extra_key: tuple[str, ...] = ()) ->
     return with_key.groupBy("qkey", *key_cols).agg(F.max("k").alias("kmax"))
 
 
+@dataclass(frozen=True)
+class SearchIndex:
+    """The tables a batch of queries is answered from, one set per corpus.
+
+    ``postings``  (corpus, term, _rid, id, tf, doc_len)  one row per distinct token of a row
+    ``vocab``     (corpus, term, df)                     rows holding the term
+    ``ids``       (corpus, id, n_rows)                   rows per id (repeated ids all score)
+    ``stats``     (corpus, n_rows, avg_len)
+    """
+
+    postings: DataFrame
+    vocab: DataFrame
+    ids: DataFrame
+    stats: DataFrame
+
+
+POSTINGS_SCHEMA = "corpus string, term string, _rid bigint, id bigint, tf int, doc_len int"
+VOCAB_SCHEMA = "corpus string, term string, df bigint"
+IDS_SCHEMA = "corpus string, id bigint, n_rows bigint"
+STATS_SCHEMA = "corpus string, n_rows bigint, avg_len double"
+
+
 def corpus_postings(corpus_tokens: DataFrame) -> DataFrame:
     """``(corpus, term, _rid, id, tf, doc_len)``: one posting per distinct token of each row."""
     keyed = corpus_tokens.select(
@@ -79,9 +103,10 @@ def corpus_postings(corpus_tokens: DataFrame) -> DataFrame:
         F.size("words_clean").cast("int").alias("doc_len"), "words_clean",
     )
     exploded = keyed.select("corpus", "_rid", "id", "doc_len", F.explode("words_clean").alias("term"))
-    return exploded.groupBy("corpus", "_rid", "term").agg(
+    grouped = exploded.groupBy("corpus", "_rid", "term").agg(
         F.first("id").alias("id"), F.first("doc_len").alias("doc_len"), F.count(F.lit(1)).cast("int").alias("tf")
     )
+    return grouped.select("corpus", "term", "_rid", "id", "tf", "doc_len")
 
 
 def corpus_statistics(corpus_tokens: DataFrame) -> DataFrame:
@@ -96,6 +121,37 @@ def id_counts(corpus_tokens: DataFrame) -> DataFrame:
     return corpus_tokens.groupBy("corpus", "id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def index_from_tokens(corpus_tokens: DataFrame) -> SearchIndex:
+    """A lazily computed index; every use recomputes it, so store it for repeated searches."""
+    postings = corpus_postings(corpus_tokens)
+    vocab = postings.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df"))
+    return SearchIndex(postings, vocab, id_counts(corpus_tokens), corpus_statistics(corpus_tokens))
+
+
+def write_search_index(corpus_tokens: DataFrame, base: str) -> SearchIndex:
+    """Compute the index once and store it; postings are range-partitioned and sorted by term."""
+    spark = corpus_tokens.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    postings = corpus_postings(corpus_tokens)
+    postings.repartitionByRange(n, "corpus", "term").sortWithinPartitions("corpus", "term").write.mode(
+        "overwrite"
+    ).parquet(f"{base}/postings")
+    stored = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{base}/postings")
+    stored.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df")).write.mode("overwrite").parquet(f"{base}/vocab")
+    id_counts(corpus_tokens).write.mode("overwrite").parquet(f"{base}/ids")
+    corpus_statistics(corpus_tokens).coalesce(1).write.mode("overwrite").parquet(f"{base}/stats")
+    return read_search_index(spark, base)
+
+
+def read_search_index(spark, base: str) -> SearchIndex:
+    return SearchIndex(
+        spark.read.schema(POSTINGS_SCHEMA).parquet(f"{base}/postings"),
+        spark.read.schema(VOCAB_SCHEMA).parquet(f"{base}/vocab"),
+        spark.read.schema(IDS_SCHEMA).parquet(f"{base}/ids"),
+        spark.read.schema(STATS_SCHEMA).parquet(f"{base}/stats"),
+    )
+
+
 def _sat(tf: Column, doc_len: Column, avg: Column, k1: Column, b: Column) -> Column:
     tfd = tf.cast("double")
     return F.when(
@@ -103,87 +159,89 @@ def _sat(tf: Column, doc_len: Column, avg: Column, k1: Column, b: Column) -> Col
     ).otherwise(F.lit(0.0))
 
 
-def candidate_scores(queries: DataFrame, corpus_tokens: DataFrame, fill_limit: int) -> DataFrame:
-    """``(qkey, id, score)`` for matched ids and the bounded prefix of unmatched ones."""
+def candidate_scores(queries: DataFrame, index: SearchIndex, fill_limit: int) -> DataFrame:
+    """``(qid, id, score)`` for matched ids and the bounded prefix of unmatched ones."""
     qt = queries.select(
-        "qkey", "corpus", "mode", "k1", "b", "kmax",
+        "qid", "corpus", "mode", "k1", "b", "kmax",
         F.aggregate("terms", F.lit(0).cast("long"), lambda acc, t: acc + t["qtf"]).alias("m"),
         F.inline("terms"),
     )
-    stats = corpus_statistics(corpus_tokens)
-    postings = corpus_postings(corpus_tokens)
-    wanted = qt.select("corpus", "term").distinct()
-    hit = postings.join(wanted, ["corpus", "term"], "left_semi")
-    dfs = hit.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df"))
-
-    qt = qt.join(dfs, ["corpus", "term"], "left").join(stats, "corpus", "left")
+    qt = qt.join(index.vocab, ["corpus", "term"], "left").join(index.stats, "corpus", "left")
     df = F.coalesce(F.col("df"), F.lit(0))
     n = F.col("n_rows").cast("double")
     idf_add = F.when(df > 0, F.ln((n * F.col("m") + 1.0) / (F.col("qtf") * df + 1.0))).otherwise(0.0)
     idf_ok = F.ln((n + 1.0) / (df + 1.0))
     qt = qt.select(
-        "qkey", "corpus", "mode", "k1", "b", "kmax", "term", "qtf", "avg_len",
+        "qid", "corpus", "mode", "k1", "b", "term", "qtf", "avg_len",
         idf_add.alias("idf_add"), idf_ok.alias("idf_ok"),
     )
-    base = qt.groupBy("qkey").agg(
+    base = qt.groupBy("qid").agg(
         F.sum(F.when(F.col("mode") == "additive", F.col("qtf") * F.col("idf_add")).otherwise(0.0)).alias("base")
     )
 
     # Matched ids: every (query, posting) pair of a shared term.
-    pairs = qt.join(hit, ["corpus", "term"])
+    pairs = qt.join(index.postings, ["corpus", "term"])
     sat = _sat(F.col("tf"), F.col("doc_len"), F.col("avg_len"), F.col("k1"), F.col("b"))
     contrib = F.when(F.col("mode") == "additive", F.col("qtf") * sat).otherwise(F.col("qtf") * F.col("idf_ok") * sat)
-    matched = pairs.groupBy("qkey", "corpus", "id").agg(F.sum(contrib).alias("s"))
-
-    ids = id_counts(corpus_tokens)
-    matched = matched.join(ids, ["corpus", "id"], "left").join(base, "qkey")
+    matched = pairs.groupBy("qid", "corpus", "id").agg(F.sum(contrib).alias("s"))
+    matched = matched.join(index.ids, ["corpus", "id"], "left").join(base, "qid")
     matched_scores = matched.select(
-        "qkey", "id", (F.coalesce(F.col("n_rows"), F.lit(1)) * F.col("base") + F.col("s")).alias("score")
+        "qid", "id", (F.coalesce(F.col("n_rows"), F.lit(1)) * F.col("base") + F.col("s")).alias("score")
     )
 
     # Unmatched ids: the first ids of the corpus's order by base score, then id.
     by_count = Window.partitionBy("corpus").orderBy(F.desc("n_rows"), F.asc("id"))
     by_id = Window.partitionBy("corpus").orderBy(F.asc("id"))
-    fill_a = ids.select("corpus", "id", "n_rows", F.row_number().over(by_count).alias("pos")).where(
+    fill_a = index.ids.select("corpus", "id", "n_rows", F.row_number().over(by_count).alias("pos")).where(
         F.col("pos") <= fill_limit
     ).withColumn("order", F.lit("count"))
-    fill_b = ids.select("corpus", "id", "n_rows", F.row_number().over(by_id).alias("pos")).where(
+    fill_b = index.ids.select("corpus", "id", "n_rows", F.row_number().over(by_id).alias("pos")).where(
         F.col("pos") <= fill_limit
     ).withColumn("order", F.lit("id"))
     fill = fill_a.unionByName(fill_b)
-    qfill = queries.select("qkey", "corpus", "kmax").join(base, "qkey").withColumn(
+    qfill = queries.select("qid", "corpus", "kmax").join(base, "qid").withColumn(
         "order", F.when(F.col("base") > 0, F.lit("count")).otherwise(F.lit("id"))
     )
     filled = qfill.join(fill, ["corpus", "order"]).where(F.col("pos") <= 2 * F.col("kmax"))
-    fill_scores = filled.select("qkey", "id", (F.col("n_rows") * F.col("base")).alias("score"))
+    fill_scores = filled.select("qid", "id", (F.col("n_rows") * F.col("base")).alias("score"))
 
     both = matched_scores.unionByName(fill_scores)
-    return both.groupBy("qkey", "id").agg(round_score(F.max("score")).alias("score"))
+    return both.groupBy("qid", "id").agg(round_score(F.max("score")).alias("score"))
 
 
 def top_per_query(candidates: DataFrame, queries: DataFrame, k_bound: int) -> DataFrame:
-    """``(qkey, rank, id, score)``: each query's best ``kmax`` ids, ties by ascending id."""
-    w = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("id"))
+    """``(qid, rank, id, score)``: each query's best ``kmax`` ids, ties by ascending id."""
+    w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("id"))
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k_bound)
-    kq = queries.select("qkey", "kmax")
-    return ranked.join(kq, "qkey").where(F.col("rank") <= F.col("kmax")).select(
-        "qkey", F.col("rank").cast("int").alias("rank"), "id", "score"
+    kq = queries.select("qid", "kmax")
+    return ranked.join(kq, "qid").where(F.col("rank") <= F.col("kmax")).select(
+        "qid", F.col("rank").cast("int").alias("rank"), "id", "score"
     )
 
 
-def answer_queries(queries: DataFrame, corpus_tokens: DataFrame) -> DataFrame:
-    """``(qkey, rank, id, score)`` for a table of distinct queries."""
-    k_bound = queries.agg(F.max("kmax")).first()[0] or 0
+def answer_queries(queries: DataFrame, index: SearchIndex | DataFrame) -> DataFrame:
+    """``(qkey, rank, id, score)`` for a table of distinct queries.
+
+    The queries are checkpointed once with a compact ``qid``, so every later join and group
+    uses a long key, and the analysis of the query texts is not repeated per consumer.
+    """
+    if isinstance(index, DataFrame):
+        index = index_from_tokens(index)
+    spark = queries.sparkSession
+    storage.work_root(spark)
+    q = queries.withColumn("qid", F.monotonically_increasing_id()).checkpoint()
+    k_bound = q.agg(F.max("kmax")).first()[0] or 0
     if k_bound <= 0:
-        return queries.select("qkey", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("id"),
-                              F.lit(0.0).alias("score")).where(F.lit(False))
-    cands = candidate_scores(queries, corpus_tokens, 2 * int(k_bound))
-    return top_per_query(cands, queries, int(k_bound))
+        return q.select("qkey", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("id"),
+                        F.lit(0.0).alias("score")).where(F.lit(False))
+    cands = candidate_scores(q, index, 2 * int(k_bound))
+    top = top_per_query(cands, q, int(k_bound))
+    return top.join(q.select("qid", "qkey"), "qid").select("qkey", "rank", "id", "score")
 
 
 def batch_search(
     requests: DataFrame,
-    corpus_tokens: DataFrame,
+    index: SearchIndex | DataFrame,
     default_k: int = DEFAULT_K,
     k1: float = DEFAULT_K1,
     b: float = DEFAULT_B,
@@ -193,6 +251,6 @@ def batch_search(
         "qkey", query_key("corpus", "mode", "k1", "b", "terms")
     )
     queries = distinct_queries(reqs)
-    answers = answer_queries(queries, corpus_tokens)
+    answers = answer_queries(queries, index)
     joined = reqs.select("request_id", "qkey", "k").join(answers, "qkey")
     return joined.where(F.col("rank") <= F.col("k")).select(*ANSWER_COLUMNS)

@@ -25,7 +25,11 @@ def _check_mode(scoring: str) -> None:
 
 
 def _scored_narrow(tokens: DataFrame, terms: QueryTerms, words: str) -> DataFrame:
-    narrow = query_tf(tokens, terms, words)
+    # The narrow rows feed both the statistics and the scores. Passing them through one
+    # exchange lets Spark reuse its shuffle files for both branches, so the token arrays are
+    # read and counted once; the exchange carries a few integers per row, not the tokens.
+    n = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    narrow = query_tf(tokens, terms, words).repartition(n)
     stats = query_stats(narrow, terms)
     # One row whose width is fixed by the query: safe to broadcast at any corpus size.
     return narrow.crossJoin(F.broadcast(stats))

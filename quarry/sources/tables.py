@@ -18,12 +18,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than there are cores.
+
+    A large input arrives in many splits and is left alone, with no shuffle; a small input
+    stored as one big row group would otherwise be analyzed by a single task.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """A generic text table ``(doc_id, text, source, ...)`` as documents ``(id, title, content)``.
 
     The title is made from the source and the id, as ``source/doc_id``.
     """
-    docs = read_table(spark, root, "documents")
+    docs = spread(read_table(spark, root, "documents").select("doc_id", "source", "text"))
     return docs.select(
         F.col("doc_id").cast("long").alias("id"),
         F.concat_ws("/", F.col("source"), F.col("doc_id").cast("string")).alias("title"),

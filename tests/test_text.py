@@ -28,7 +28,7 @@ CASES = [
 ]
 
 
-def test_stop_list_is_sparks_default():
+def test_stop_list_is_sparks_default(spark):
     assert list(T.ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
 
 
