@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import analysis, ranking, stats, vocabulary
+from quarry.operators import analysis, feedback, ranking, stats, vocabulary
 from quarry.plans import sql_fragments as S
 from quarry.sources import storage
 from quarry.sources.tables import read_documents
@@ -127,6 +127,12 @@ def search_okapi(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k:
     return ranking.search(_tokens(spark, root), terms, k=k, scoring="okapi", ids_unique=True)
 
 
+def relevance_feedback_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    """Top ten after expanding the query from its best documents until the ranking settles."""
+    terms = analysis.query_terms(spark, query)
+    return feedback.relevance_feedback_search(_tokens(spark, root).cache(), terms, k=k, ids_unique=True)
+
+
 def fetch_documents(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     top = top_k_scores(spark, root, query, k)
     return ranking.fetch_documents(_docs(spark, root), top)

@@ -111,3 +111,24 @@ def test_term_frequency_is_dense(spark, f2):
     assert tf.count() == 6
     got = {(r["id"], r["term"]): (r["doc_len"], r["tf"]) for r in tf.collect()}
     assert got[(1, "spark")] == (6, 2) and got[(3, "wow")] == (5, 0)
+
+
+def test_relevance_feedback_settles_and_starts_from_plain_search(spark):
+    from quarry.operators import feedback
+
+    rows = [
+        (1, "spark cluster shuffle spark".split()),
+        (2, "spark cluster executor".split()),
+        (3, "cluster executor shuffle memory".split()),
+        (4, "cooking pasta tomato".split()),
+        (5, "pasta tomato basil".split()),
+        (6, "memory executor".split()),
+    ]
+    t = spark.createDataFrame(rows, "id long, words_clean array<string>")
+    one_round = feedback.relevance_feedback_search(t, [("spark", 1)], k=3, max_rounds=1, feedback_docs=2)
+    plain = ranking.search(t, [("spark", 1)], k=3)
+    assert [tuple(r)[:3] for r in one_round.collect()] == [tuple(r) for r in plain.collect()]
+    out = feedback.relevance_feedback_search(t, [("spark", 1)], k=3, feedback_docs=2, n_expansion=2, max_rounds=6).collect()
+    assert len(out) == 3 and out[0]["round"] <= 6
+    assert "spark" in out[0]["query"].split() and len(out[0]["query"].split()) > 1
+    assert {r["id"] for r in out} <= {1, 2, 3, 6}
