@@ -88,10 +88,19 @@ def _fails(body: Column, schema: T.StructType) -> Column:
     return F.from_json(body, schema, _OPTS)[CORRUPT].isNotNull()
 
 
+_JSON_SPACE = " \t\n\r"
+
+
+def _one_object(body: Column) -> Column:
+    # Spark's reader stops after the first complete value; text after it must be white space.
+    space = F.lit(_JSON_SPACE)
+    return F.ltrim(body, space).startswith("{") & F.rtrim(body, space).endswith("}")
+
+
 def json_reason(body: Column) -> Column:
     """Why a body is not a readable JSON dump, or null. Evaluate only for failed full parses."""
     return (
-        F.when(_fails(body, _ANY_OBJECT) | ~F.ltrim(body).startswith("{"), F.lit("not_json"))
+        F.when(_fails(body, _ANY_OBJECT) | ~_one_object(body), F.lit("not_json"))
         .when(
             _fails(body, _MW_OBJECT) | _fails(body, _PAGE_ARRAY) | _fails(body, _PAGE_OBJECTS),
             F.lit("page_not_array"),
@@ -114,7 +123,7 @@ def _loose_pages(body: Column) -> Column:
 def parse_json_dumps(files: DataFrame) -> DataFrame:
     """``(file_id, path, reason, pages)``: one row per file; ``pages`` is null for bad files."""
     parsed = files.select("file_id", "path", "body", F.from_json("body", dump_schema(), _OPTS).alias("_j"))
-    ok = F.col(f"_j.{CORRUPT}").isNull()
+    ok = F.col(f"_j.{CORRUPT}").isNull() & _one_object(F.col("body"))
     reason = F.when(ok, F.lit(None).cast("string")).otherwise(json_reason(F.col("body")))
     with_reason = parsed.select("file_id", "path", "body", "_j", reason.alias("reason"))
     pages = (
