@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scoring import DEFAULT_B, DEFAULT_K1, SCORING_MODES, round_score, saturation
 from quarry.operators.stats import QueryTerms, query_stats, query_tf
+from quarry.sources import storage
 
 TOP_SCHEMA = "rank int, id bigint, score double"
 
@@ -25,11 +26,11 @@ def _check_mode(scoring: str) -> None:
 
 
 def _scored_narrow(tokens: DataFrame, terms: QueryTerms, words: str) -> DataFrame:
-    # The narrow rows feed both the statistics and the scores. Passing them through one
-    # exchange lets Spark reuse its shuffle files for both branches, so the token arrays are
-    # read and counted once; the exchange carries a few integers per row, not the tokens.
-    n = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    narrow = query_tf(tokens, terms, words).repartition(n)
+    # The narrow rows feed both the statistics and the scores. A reliable checkpoint of them
+    # (a few integers per row, in the session's checkpoint folder) lets the token arrays be
+    # read and counted once instead of once per branch, and survives lost executors.
+    storage.work_root(tokens.sparkSession)
+    narrow = query_tf(tokens, terms, words).checkpoint(eager=True)
     stats = query_stats(narrow, terms)
     # One row whose width is fixed by the query: safe to broadcast at any corpus size.
     return narrow.crossJoin(F.broadcast(stats))

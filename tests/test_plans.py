@@ -1,6 +1,8 @@
-"""Plan shape: filters and projections reach the scan, no Python in the hot path, no corpus sort."""
+"""Plan shape: projections reach the scan, no Python in the hot path, no corpus sort."""
 
+from quarry.operators import analysis, stats
 from quarry.plans import corpus_jobs
+from quarry.sources.tables import read_documents
 
 
 def _plan(df):
@@ -12,8 +14,13 @@ def test_flagship_plan(spark, data_dir):
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" not in plan
-    # The scan reads only the columns it needs.
+
+
+def test_narrow_rows_read_only_needed_columns(spark, data_dir):
+    tokens = analysis.analyze_corpus(read_documents(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(stats.query_tf(tokens, [("tion", 1)]))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+    assert "BatchEvalPython" not in plan
 
 
 def test_scan_prunes_columns_for_lengths(spark, data_dir):
