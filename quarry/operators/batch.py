@@ -76,24 +76,31 @@ def distinct_queries(normalized: DataFrame, extra_key: tuple[str, ...] = ()) ->
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The tables a batch of queries is answered from, one set per corpus.
+    """The tables queries are answered from, one set per corpus.
 
-    ``postings``  (corpus, term, _rid, id, tf, doc_len)  one row per distinct token of a row
-    ``vocab``     (corpus, term, df)                     rows holding the term
-    ``ids``       (corpus, id, n_rows)                   rows per id (repeated ids all score)
+    ``postings``  (corpus, term, _rid, id, tf, doc_len, n_rows)  one row per distinct token
+                  of a corpus row; ``n_rows`` counts the rows of its id (repeated ids all score)
+    ``vocab``     (corpus, term, df)                rows holding the term
+    ``ids``       (corpus, id, n_rows)              rows per id
     ``stats``     (corpus, n_rows, avg_len)
+    ``fill``      (corpus, order, pos, id, n_rows)  the first ids of the two orders unmatched
+                  ids are ranked in: by rows per id then id (``count``), and by id (``id``)
     """
 
     postings: DataFrame
     vocab: DataFrame
     ids: DataFrame
     stats: DataFrame
+    fill: DataFrame
+    fill_depth: int
 
 
-POSTINGS_SCHEMA = "corpus string, term string, _rid bigint, id bigint, tf int, doc_len int"
+POSTINGS_SCHEMA = "corpus string, term string, _rid bigint, id bigint, tf int, doc_len int, n_rows bigint"
 VOCAB_SCHEMA = "corpus string, term string, df bigint"
 IDS_SCHEMA = "corpus string, id bigint, n_rows bigint"
 STATS_SCHEMA = "corpus string, n_rows bigint, avg_len double"
+FILL_SCHEMA = "corpus string, order string, pos int, id bigint, n_rows bigint"
+STORED_FILL_DEPTH = 2000
 
 
 def corpus_postings(corpus_tokens: DataFrame) -> DataFrame:
@@ -121,34 +128,70 @@ def id_counts(corpus_tokens: DataFrame) -> DataFrame:
     return corpus_tokens.groupBy("corpus", "id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def index_from_tokens(corpus_tokens: DataFrame) -> SearchIndex:
+def fill_orders(ids: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` ids per corpus of both unmatched orders.
+
+    ``row_number() <= depth`` is planned with a partial ``WindowGroupLimit``: each partition
+    keeps its best ``depth`` ids per corpus before the shuffle.
+    """
+    by_count = Window.partitionBy("corpus").orderBy(F.desc("n_rows"), F.asc("id"))
+    by_id = Window.partitionBy("corpus").orderBy(F.asc("id"))
+    a = ids.select("corpus", F.lit("count").alias("order"), F.row_number().over(by_count).alias("pos"), "id", "n_rows")
+    b = ids.select("corpus", F.lit("id").alias("order"), F.row_number().over(by_id).alias("pos"), "id", "n_rows")
+    return a.where(F.col("pos") <= depth).unionByName(b.where(F.col("pos") <= depth)).select(
+        "corpus", "order", F.col("pos").cast("int"), "id", "n_rows"
+    )
+
+
+def _with_id_rows(postings: DataFrame, ids: DataFrame) -> DataFrame:
+    return postings.join(ids, ["corpus", "id"], "left").select(
+        "corpus", "term", "_rid", "id", "tf", "doc_len", F.coalesce("n_rows", F.lit(1)).cast("long").alias("n_rows")
+    )
+
+
+def index_from_tokens(corpus_tokens: DataFrame, fill_depth: int = 0) -> SearchIndex:
     """A lazily computed index; every use recomputes it, so store it for repeated searches."""
-    postings = corpus_postings(corpus_tokens)
+    ids = id_counts(corpus_tokens)
+    postings = _with_id_rows(corpus_postings(corpus_tokens), ids)
     vocab = postings.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df"))
-    return SearchIndex(postings, vocab, id_counts(corpus_tokens), corpus_statistics(corpus_tokens))
+    return SearchIndex(postings, vocab, ids, corpus_statistics(corpus_tokens), fill_orders(ids, fill_depth), fill_depth)
 
 
-def write_search_index(corpus_tokens: DataFrame, base: str) -> SearchIndex:
-    """Compute the index once and store it; postings are range-partitioned and sorted by term."""
+def write_search_index(corpus_tokens: DataFrame, base: str, fill_depth: int = STORED_FILL_DEPTH) -> SearchIndex:
+    """Compute the index once and store it.
+
+    Postings and the vocabulary are range-partitioned and sorted by (corpus, term), so a scan
+    filtered to a query's terms skips nearly every row group.
+    """
     spark = corpus_tokens.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = corpus_postings(corpus_tokens)
+    id_counts(corpus_tokens).write.mode("overwrite").parquet(f"{base}/ids")
+    ids = spark.read.schema(IDS_SCHEMA).parquet(f"{base}/ids")
+    postings = _with_id_rows(corpus_postings(corpus_tokens), ids)
     postings.repartitionByRange(n, "corpus", "term").sortWithinPartitions("corpus", "term").write.mode(
         "overwrite"
     ).parquet(f"{base}/postings")
     stored = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{base}/postings")
-    stored.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df")).write.mode("overwrite").parquet(f"{base}/vocab")
-    id_counts(corpus_tokens).write.mode("overwrite").parquet(f"{base}/ids")
+    vocab = stored.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df"))
+    vocab.repartitionByRange(n, "corpus", "term").sortWithinPartitions("corpus", "term").write.mode(
+        "overwrite"
+    ).parquet(f"{base}/vocab")
     corpus_statistics(corpus_tokens).coalesce(1).write.mode("overwrite").parquet(f"{base}/stats")
+    fill_orders(ids, fill_depth).coalesce(1).write.mode("overwrite").parquet(f"{base}/fill")
+    spark.createDataFrame([(fill_depth,)], "fill_depth int").coalesce(1).write.mode("overwrite").parquet(f"{base}/meta")
     return read_search_index(spark, base)
 
 
 def read_search_index(spark, base: str) -> SearchIndex:
+    """The stored search tables; fails if none are stored at ``base``."""
+    depth = spark.read.schema("fill_depth int").parquet(f"{base}/meta").first()[0]
     return SearchIndex(
         spark.read.schema(POSTINGS_SCHEMA).parquet(f"{base}/postings"),
         spark.read.schema(VOCAB_SCHEMA).parquet(f"{base}/vocab"),
         spark.read.schema(IDS_SCHEMA).parquet(f"{base}/ids"),
         spark.read.schema(STATS_SCHEMA).parquet(f"{base}/stats"),
+        spark.read.schema(FILL_SCHEMA).parquet(f"{base}/fill"),
+        int(depth),
     )
 
 
@@ -159,14 +202,24 @@ def _sat(tf: Column, doc_len: Column, avg: Column, k1: Column, b: Column) -> Col
     ).otherwise(F.lit(0.0))
 
 
-def candidate_scores(queries: DataFrame, index: SearchIndex, fill_limit: int) -> DataFrame:
-    """``(qid, id, score)`` for matched ids and the bounded prefix of unmatched ones."""
+def candidate_scores(
+    queries: DataFrame, index: SearchIndex, fill_limit: int, terms: list[str] | None = None
+) -> DataFrame:
+    """``(qid, id, score)`` for matched ids and the bounded prefix of unmatched ones.
+
+    ``terms``, when the distinct query terms are known and few, is pushed into the postings
+    and vocabulary scans as an ``IN`` filter, so only their row groups are read.
+    """
+    postings, vocab = index.postings, index.vocab
+    if terms is not None:
+        postings = postings.where(F.col("term").isin(terms))
+        vocab = vocab.where(F.col("term").isin(terms))
     qt = queries.select(
         "qid", "corpus", "mode", "k1", "b", "kmax",
         F.aggregate("terms", F.lit(0).cast("long"), lambda acc, t: acc + t["qtf"]).alias("m"),
         F.inline("terms"),
     )
-    qt = qt.join(index.vocab, ["corpus", "term"], "left").join(index.stats, "corpus", "left")
+    qt = qt.join(vocab, ["corpus", "term"], "left").join(index.stats, "corpus", "left")
     df = F.coalesce(F.col("df"), F.lit(0))
     n = F.col("n_rows").cast("double")
     idf_add = F.when(df > 0, F.ln((n * F.col("m") + 1.0) / (F.col("qtf") * df + 1.0))).otherwise(0.0)
@@ -180,25 +233,15 @@ def candidate_scores(queries: DataFrame, index: SearchIndex, fill_limit: int) ->
     )
 
     # Matched ids: every (query, posting) pair of a shared term.
-    pairs = qt.join(index.postings, ["corpus", "term"])
+    pairs = qt.join(postings, ["corpus", "term"])
     sat = _sat(F.col("tf"), F.col("doc_len"), F.col("avg_len"), F.col("k1"), F.col("b"))
     contrib = F.when(F.col("mode") == "additive", F.col("qtf") * sat).otherwise(F.col("qtf") * F.col("idf_ok") * sat)
-    matched = pairs.groupBy("qid", "corpus", "id").agg(F.sum(contrib).alias("s"))
-    matched = matched.join(index.ids, ["corpus", "id"], "left").join(base, "qid")
-    matched_scores = matched.select(
-        "qid", "id", (F.coalesce(F.col("n_rows"), F.lit(1)) * F.col("base") + F.col("s")).alias("score")
-    )
+    matched = pairs.groupBy("qid", "corpus", "id").agg(F.sum(contrib).alias("s"), F.max("n_rows").alias("n_rows"))
+    matched = matched.join(base, "qid")
+    matched_scores = matched.select("qid", "id", (F.col("n_rows") * F.col("base") + F.col("s")).alias("score"))
 
     # Unmatched ids: the first ids of the corpus's order by base score, then id.
-    by_count = Window.partitionBy("corpus").orderBy(F.desc("n_rows"), F.asc("id"))
-    by_id = Window.partitionBy("corpus").orderBy(F.asc("id"))
-    fill_a = index.ids.select("corpus", "id", "n_rows", F.row_number().over(by_count).alias("pos")).where(
-        F.col("pos") <= fill_limit
-    ).withColumn("order", F.lit("count"))
-    fill_b = index.ids.select("corpus", "id", "n_rows", F.row_number().over(by_id).alias("pos")).where(
-        F.col("pos") <= fill_limit
-    ).withColumn("order", F.lit("id"))
-    fill = fill_a.unionByName(fill_b)
+    fill = index.fill if fill_limit <= index.fill_depth else fill_orders(index.ids, fill_limit)
     qfill = queries.select("qid", "corpus", "kmax").join(base, "qid").withColumn(
         "order", F.when(F.col("base") > 0, F.lit("count")).otherwise(F.lit("id"))
     )
@@ -219,7 +262,9 @@ def top_per_query(candidates: DataFrame, queries: DataFrame, k_bound: int) -> Da
     )
 
 
-def answer_queries(queries: DataFrame, index: SearchIndex | DataFrame) -> DataFrame:
+def answer_queries(
+    queries: DataFrame, index: SearchIndex | DataFrame, terms: list[str] | None = None
+) -> DataFrame:
     """``(qkey, rank, id, score)`` for a table of distinct queries.
 
     The queries are checkpointed once with a compact ``qid``, so every later join and group
@@ -234,7 +279,7 @@ def answer_queries(queries: DataFrame, index: SearchIndex | DataFrame) -> DataFr
     if k_bound <= 0:
         return q.select("qkey", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("id"),
                         F.lit(0.0).alias("score")).where(F.lit(False))
-    cands = candidate_scores(q, index, 2 * int(k_bound))
+    cands = candidate_scores(q, index, 2 * int(k_bound), terms)
     top = top_per_query(cands, q, int(k_bound))
     return top.join(q.select("qid", "qkey"), "qid").select("qkey", "rank", "id", "score")
 
@@ -254,3 +299,30 @@ def batch_search(
     answers = answer_queries(queries, index)
     joined = reqs.select("request_id", "qkey", "k").join(answers, "qkey")
     return joined.where(F.col("rank") <= F.col("k")).select(*ANSWER_COLUMNS)
+
+
+def search_one(
+    index: SearchIndex,
+    query: str | None,
+    corpus: str,
+    k: int = DEFAULT_K,
+    scoring: str = "additive",
+    k1: float = DEFAULT_K1,
+    b: float = DEFAULT_B,
+    max_filter_terms: int = 1000,
+) -> DataFrame:
+    """``(rank, id, score)`` for one query, read from the stored postings of its terms only.
+
+    The analyzed terms (bounded by the query text) are pushed into the scans as an ``IN``
+    filter; equal to scoring every row of the corpus.
+    """
+    spark = index.stats.sparkSession
+    from quarry.operators.analysis import query_terms
+
+    terms = [t for t, _ in query_terms(spark, query)]
+    req = spark.createDataFrame(
+        [(0, query, corpus, int(k), scoring)], "request_id long, query_text string, corpus string, k int, scoring string"
+    )
+    reqs = normalize_requests(req, k1=k1, b=b).withColumn("qkey", query_key("corpus", "mode", "k1", "b", "terms"))
+    answers = answer_queries(distinct_queries(reqs), index, terms if len(terms) <= max_filter_terms else None)
+    return answers.select("rank", "id", "score")

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scoring import DEFAULT_B, DEFAULT_K1
-from quarry.operators import analysis, ranking
+from pyspark.errors import AnalysisException
+
+from quarry.operators import analysis, batch, ranking
 from quarry.sources import dumps, storage
 
 
@@ -52,6 +54,13 @@ class IndexPaths:
     def results(self) -> str:
         return f"{self.root}/results"
 
+    @property
+    def search(self) -> str:
+        return f"{self.root}/search"
+
+
+INDEX_CORPUS = "index"  # the corpus name of a single-folder index inside its search tables
+
 
 def _spread(pages: DataFrame, num_partitions: int | None) -> DataFrame:
     # Pages of one file arrive in one task; spread them by (file_id, pos), which is
@@ -73,7 +82,14 @@ def write_index(
     stored_docs = storage.read_stored(spark, paths.documents, storage.DOCUMENTS_SCHEMA, paths.fmt)
     storage.write_table(analysis.analyze_corpus(stored_docs), paths.tokens, paths.fmt)
     storage.write_table(bad_files.coalesce(1), paths.quarantine, paths.fmt)
-    return storage.read_stored(spark, paths.tokens, storage.TOKENS_SCHEMA, paths.fmt)
+    tokens = storage.read_stored(spark, paths.tokens, storage.TOKENS_SCHEMA, paths.fmt)
+    write_search_tables(tokens, paths)
+    return tokens
+
+
+def write_search_tables(tokens: DataFrame, paths: IndexPaths) -> None:
+    """Postings, df, rows per id, statistics and unmatched prefixes, stored beside the index."""
+    batch.write_search_index(tokens.select(F.lit(INDEX_CORPUS).alias("corpus"), "id", "words_clean"), paths.search)
 
 
 def build_index(
@@ -132,10 +148,18 @@ def search_index(
 ) -> DataFrame:
     """Search, write the scores file and the result documents, return ``(rank, id, score)``.
 
-    Page ids may repeat across files, so scores are summed by id.
+    With stored search tables only the postings of the query's terms are read; otherwise
+    every token row is scored. Page ids may repeat across files, so scores are summed by id.
     """
-    terms = analysis.query_terms(spark, query)
-    top = ranking.search(tokens, terms, k=k, scoring=scoring, k1=k1, b=b, ids_unique=False)
+    try:
+        search_tables = batch.read_search_index(spark, paths.search)
+    except AnalysisException:
+        search_tables = None
+    if search_tables is not None:
+        top = batch.search_one(search_tables, query, INDEX_CORPUS, k, scoring, k1, b)
+    else:
+        terms = analysis.query_terms(spark, query)
+        top = ranking.search(tokens, terms, k=k, scoring=scoring, k1=k1, b=b, ids_unique=False)
     top_path = f"{paths.root}/_top"
     storage.write_table(top, top_path, "parquet")
     stored_top = spark.read.schema("rank int, id bigint, score double").parquet(top_path)
@@ -197,4 +221,6 @@ def upsert_stored_index(
     dst = IndexPaths(dst_root, fmt)
     storage.write_table(R.merge_documents(docs, revisions), dst.documents, fmt)
     storage.write_table(R.merge_tokens(tokens, revisions), dst.tokens, fmt)
-    return load_index(spark, dst_root, fmt)
+    merged_docs, merged_tokens = load_index(spark, dst_root, fmt)
+    write_search_tables(merged_tokens, dst)
+    return merged_docs, merged_tokens
