@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,21 +64,16 @@ def write_scores(top: DataFrame, path: str) -> None:
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The scores file read back in file order: ``(line, id, score)`` with 1-based lines."""
     raw = spark.read.text(path)
-    # One file, one partition: the monotonically increasing id follows file order.
+    # One file, one partition: the monotonically increasing id follows file order. The file
+    # holds at most k lines, so numbering them in one window is bounded.
     lines = raw.select(F.monotonically_increasing_id().alias("_pos"), F.from_json("value", SCORES_SCHEMA).alias("j"))
     return lines.select(
-        F.row_number().over(_order_window()).cast("int").alias("line"),
+        F.row_number().over(Window.orderBy("_pos")).cast("int").alias("line"),
         F.col("j.id").alias("id"),
         F.col("j.score").alias("score"),
     )
 
 
-def _order_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_pos")
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and result tables: the session's checkpoint folder.
 
