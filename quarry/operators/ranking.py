@@ -1,8 +1,9 @@
 """Scoring, top-k and result fetch for one analyzed query over a token table.
 
 Plan shape (``explain`` shows it): a scan of ``(id, words_clean)`` projected to the narrow
-``(id, doc_len, tfs)``; a global aggregate of that projection for ``N``, ``avg`` and every
-``df`` (partial then one final row); that row broadcast back (its size is fixed by the query);
+``(id, doc_len, tfs)``, checkpointed so the token arrays are read once; a global aggregate of
+that projection for ``N``, ``avg`` and every ``df`` (partial then one final row); that row
+broadcast back (its size is fixed by the query);
 column arithmetic for the score; a sum by id only when ids may repeat; and a
 ``TakeOrderedAndProject`` for the top k, which keeps k rows per partition and never sorts the
 corpus. Titles and texts are joined last, to the k winners only.
