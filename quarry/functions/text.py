@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import let
+
 # Java regex classes; \s is [ \t\n\x0B\f\r].
 _NOT_LETTER_OR_SPACE = r"[^a-zA-Z\s]"
 _TRAILING_SPACE = r"\s+\z"
@@ -61,16 +63,6 @@ def clean_text(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), _NOT_LETTER_OR_SPACE, ""))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``, which may use it many times.
-
-    Expressions under a higher-order function run without common-subexpression elimination,
-    so a text used three times would be cleaned three times; binding it to a lambda variable
-    computes it once per row.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def tokenize(c: Column | str) -> Column:
     """Split lower-cased text at each white-space character, as Spark ML's Tokenizer does.
 
@@ -87,9 +79,9 @@ def tokenize(c: Column | str) -> Column:
                 .otherwise(F.split(trimmed, _SPACE, -1))
             )
 
-        return _let(F.regexp_replace(text, _TRAILING_SPACE, ""), on_trimmed)
+        return let(F.regexp_replace(text, _TRAILING_SPACE, ""), on_trimmed)
 
-    return _let(F.lower(_col(c)), on_text)
+    return let(F.lower(_col(c)), on_text)
 
 
 def remove_stop_words(c: Column | str, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:

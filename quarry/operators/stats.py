@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import let
 from quarry.functions.scoring import idf_additive, idf_okapi, term_count
 
 QueryTerms = Sequence[tuple[str, int]]
@@ -25,10 +26,23 @@ def doc_lengths(tokens: DataFrame, words: str = "words_clean") -> DataFrame:
     return tokens.select("id", F.size(words).cast("int").alias("doc_len"))
 
 
+MATCHED_FIRST = 8  # from this many distinct terms on, count within the matched tokens only
+
+
 def query_tf(tokens: DataFrame, terms: QueryTerms, words: str = "words_clean") -> DataFrame:
-    """``(id, doc_len, tfs)``: the narrow projection; ``tfs[i]`` counts the i-th query term."""
+    """``(id, doc_len, tfs)``: the narrow projection; ``tfs[i]`` counts the i-th query term.
+
+    For long queries each row's tokens are first cut down to those equal to some query term
+    (one pass with a hash-set lookup), and the per-term counts run over that short array.
+    """
     w = F.col(words)
-    tfs = F.array(*[term_count(w, t) for t, _ in terms]) if terms else F.array().cast("array<int>")
+    names = [t for t, _ in terms]
+    if not terms:
+        tfs = F.array().cast("array<int>")
+    elif len(terms) < MATCHED_FIRST:
+        tfs = F.array(*[term_count(w, t) for t in names])
+    else:
+        tfs = let(F.filter(w, lambda x: x.isin(names)), lambda m: F.array(*[term_count(m, t) for t in names]))
     return tokens.select(F.col("id"), F.size(w).cast("int").alias("doc_len"), tfs.alias("tfs"))
 
 

@@ -132,3 +132,16 @@ def test_relevance_feedback_settles_and_starts_from_plain_search(spark):
     assert len(out) == 3 and out[0]["round"] <= 6
     assert "spark" in out[0]["query"].split() and len(out[0]["query"].split()) > 1
     assert {r["id"] for r in out} <= {1, 2, 3, 6}
+
+
+def test_long_queries_count_the_same_way(spark, data_dir):
+    from quarry.sources.tables import read_documents
+
+    tokens = analysis.analyze_corpus(read_documents(spark, f"{data_dir}/sf0.001"))
+    words = "tion thanedble oution tha de la der und le et des ist die les".split()
+    terms = [(w, 1 + i % 2) for i, w in enumerate(words)]
+    assert len(terms) >= stats.MATCHED_FIRST
+    long = {r["id"]: r["tfs"] for r in stats.query_tf(tokens, terms).collect()}
+    for i, (t, _) in enumerate(terms):
+        short = {r["id"]: r["tfs"][0] for r in stats.query_tf(tokens, [(t, 1)]).collect()}
+        assert all(long[k][i] == short[k] for k in short)
