@@ -130,7 +130,10 @@ def search_okapi(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k:
 def relevance_feedback_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     """Top ten after expanding the query from its best documents until the ranking settles."""
     terms = analysis.query_terms(spark, query)
-    return feedback.relevance_feedback_search(_tokens(spark, root).cache(), terms, k=k, ids_unique=True)
+    # Every round reads the tokens again: analyze once and keep them in the checkpoint folder.
+    storage.work_root(spark)
+    tokens = _tokens(spark, root).checkpoint()
+    return feedback.relevance_feedback_search(tokens, terms, k=k, ids_unique=True)
 
 
 def fetch_documents(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
