@@ -156,7 +156,7 @@ def stored_documents(spark: SparkSession, root: str, out_dir: str | None = None)
 def stored_tokens(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The token table of folder input written as JSON lines and as Parquet; the JSON read-back."""
     base = out_dir or storage.fresh_dir(spark, "stored_tokens")
-    tokens = build_index(spark, root, "input", f"{base}/index")
+    tokens = I.build_index(_files(spark, root), f"{base}/index", "input", search_tables=False)
     storage.write_table(tokens, f"{base}/parquet", "parquet")
     storage.write_table(tokens, f"{base}/json", "json")
     return storage.read_stored(spark, f"{base}/json", storage.TOKENS_SCHEMA, "json")
@@ -201,8 +201,10 @@ def page_history_stats(spark: SparkSession, root: str) -> DataFrame:
 def upsert_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored index of folder input; the merged rows with tokens."""
     base = out_dir or storage.fresh_dir(spark, "upsert")
-    I.build_index(_files(spark, root), f"{base}/index", "input")
-    docs, _ = I.upsert_stored_index(spark, f"{base}/index", read_revisions(spark, root), f"{base}/merged")
+    I.build_index(_files(spark, root), f"{base}/index", "input", search_tables=False)
+    docs, _ = I.upsert_stored_index(
+        spark, f"{base}/index", read_revisions(spark, root), f"{base}/merged", search_tables=False
+    )
     return docs.select("id", "title", "content", analyze("content").alias("words_clean"))
 
 
@@ -211,7 +213,7 @@ def search_updated_index(
     out_dir: str | None = None,
 ) -> DataFrame:
     base = out_dir or storage.fresh_dir(spark, "upsert")
-    I.build_index(_files(spark, root), f"{base}/index", "input")
+    I.build_index(_files(spark, root), f"{base}/index", "input", search_tables=False)
     I.upsert_stored_index(spark, f"{base}/index", read_revisions(spark, root), f"{base}/merged")
     return I.search_stored_index(spark, f"{base}/merged", query, k, scoring)
 

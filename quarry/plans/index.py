@@ -74,8 +74,9 @@ def write_index(
     bad_files: DataFrame,
     paths: IndexPaths,
     num_partitions: int | None = None,
+    search_tables: bool = True,
 ) -> DataFrame:
-    """Write documents, tokens and quarantine; return the stored token table."""
+    """Write documents, tokens and quarantine (and the search tables); return the tokens."""
     spark = parsed_pages.sparkSession
     docs = _spread(parsed_pages, num_partitions).select("id", "title", "content")
     storage.write_table(docs, paths.documents, paths.fmt)
@@ -83,7 +84,8 @@ def write_index(
     storage.write_table(analysis.analyze_corpus(stored_docs), paths.tokens, paths.fmt)
     storage.write_table(bad_files.coalesce(1), paths.quarantine, paths.fmt)
     tokens = storage.read_stored(spark, paths.tokens, storage.TOKENS_SCHEMA, paths.fmt)
-    write_search_tables(tokens, paths)
+    if search_tables:
+        write_search_tables(tokens, paths)
     return tokens
 
 
@@ -99,8 +101,13 @@ def build_index(
     layout: str = dumps.CURRENT,
     fmt: str = "parquet",
     num_partitions: int | None = None,
+    search_tables: bool = True,
 ) -> DataFrame:
-    """Build the index of the JSON dumps of one folder; returns the stored ``(id, words_clean)``."""
+    """Build the index of the JSON dumps of one folder; returns the stored ``(id, words_clean)``.
+
+    ``search_tables`` also stores the postings-based search tables; leave it on for an index
+    that will be searched, off for one that is only merged or exported.
+    """
     paths = IndexPaths(index_root, fmt)
     parsed = dumps.parse_json_dumps(dumps.in_folder(files, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -108,7 +115,7 @@ def build_index(
         bad = parsed.where(F.col("reason").isNotNull()).select(
             F.lit("json").alias("source"), F.col("file_id").cast("long"), "path", "reason"
         )
-        return write_index(pages, bad, paths, num_partitions)
+        return write_index(pages, bad, paths, num_partitions, search_tables)
     finally:
         parsed.unpersist()
 
@@ -207,6 +214,7 @@ def upsert_stored_index(
     revisions: DataFrame,
     dst_root: str,
     fmt: str = "parquet",
+    search_tables: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the revision feed into a stored index, writing the merged index to ``dst_root``.
 
@@ -222,5 +230,6 @@ def upsert_stored_index(
     storage.write_table(R.merge_documents(docs, revisions), dst.documents, fmt)
     storage.write_table(R.merge_tokens(tokens, revisions), dst.tokens, fmt)
     merged_docs, merged_tokens = load_index(spark, dst_root, fmt)
-    write_search_tables(merged_tokens, dst)
+    if search_tables:
+        write_search_tables(merged_tokens, dst)
     return merged_docs, merged_tokens
