@@ -60,9 +60,9 @@ def dump_count(spark: SparkSession, root: str) -> DataFrame:
     return files.groupBy("folder").agg(F.count(F.lit(1)).alias("n_files"))
 
 
-def duplicate_page_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Page ids held by two or more page rows of the current-layout folders."""
-    pages = _current_pages(spark, root).where(F.col("id").isNotNull())
+def duplicate_ids(pages: DataFrame) -> DataFrame:
+    """``(id, n_entries, n_files, same_text)`` for ids held by two or more page rows."""
+    pages = pages.where(F.col("id").isNotNull())
     tc = F.struct("title", "content")
     # Two-level aggregate: per (id, file) first, so a hot id is reduced map-side and the
     # distinct file count needs no distinct aggregate.
@@ -80,9 +80,9 @@ def duplicate_page_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def id_truncation_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Remainders modulo 2^32 shared by two or more distinct page ids."""
-    ids = _current_pages(spark, root).where(F.col("id").isNotNull()).select("id").distinct()
+def truncation_collisions(pages: DataFrame) -> DataFrame:
+    """``(low, n_ids, min_id, max_id)``: remainders modulo 2^32 shared by distinct ids."""
+    ids = pages.where(F.col("id").isNotNull()).select("id").distinct()
     low = F.pmod(F.col("id"), F.lit(1 << 32)).alias("low")
     grouped = ids.groupBy(low).agg(
         F.count(F.lit(1)).alias("n_ids"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
@@ -90,6 +90,16 @@ def id_truncation_collisions(spark: SparkSession, root: str) -> DataFrame:
     return grouped.where(F.col("n_ids") >= 2)
 
 
+def duplicate_page_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Page ids held by two or more page rows of the current-layout folders."""
+    return duplicate_ids(_current_pages(spark, root))
+
+
+def id_truncation_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Remainders modulo 2^32 shared by two or more distinct page ids."""
+    return truncation_collisions(_current_pages(spark, root))
+
+
 def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
     """Files, bad files, pages, ids, missing texts and tokens per dump folder."""
     files = _files(spark, root).withColumn("folder", D.folder_of(F.col("path")))

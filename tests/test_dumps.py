@@ -125,3 +125,24 @@ def test_missing_index_fails(spark, tmp_root):
 
     with pytest.raises(AnalysisException):
         I.search_stored_index(spark, os.path.join(tmp_root, "nothing"), "document").collect()
+
+
+def test_duplicate_ids_and_truncation_collisions(spark):
+    from quarry.plans.dump_jobs import duplicate_ids, truncation_collisions
+
+    two32 = 1 << 32
+    pages = spark.createDataFrame(
+        [
+            (1, 0, 5, "t", "x"), (2, 0, 5, "t", "x"),          # same text in two files
+            (1, 1, 6, "t", None), (1, 2, 6, "t", "y"),         # null against text: differ
+            (3, 0, 7, None, None), (3, 1, 7, None, None),      # nulls equal nulls
+            (4, 0, 5 + two32, "u", "z"), (4, 1, 5 + 2 * two32, "u", "z"),
+            (5, 0, -1, "n", "n"), (5, 1, two32 - 1, "n", "n"),
+            (6, 0, None, "a", "b"), (6, 1, None, "a", "b"),
+        ],
+        "file_id long, pos int, id long, title string, content string",
+    )
+    dups = {r["id"]: (r["n_entries"], r["n_files"], r["same_text"]) for r in duplicate_ids(pages).collect()}
+    assert dups == {5: (2, 2, True), 6: (2, 1, False), 7: (2, 1, True)}
+    coll = {r["low"]: (r["n_ids"], r["min_id"], r["max_id"]) for r in truncation_collisions(pages).collect()}
+    assert coll == {5: (3, 5, 5 + 2 * two32), two32 - 1: (2, -1, two32 - 1)}
