@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.language_id import fit_filters, identify_language
+from quarry.llm.ngram_join import join_similar
 from quarry.llm.packing import pack_documents
+from quarry.llm.passage_dedup import repeated_passages
 from quarry.llm.quality_rules import apply_rules
 from quarry.llm.secret_scan import scan_secrets
 from quarry.llm.source_mix import mix_sources
@@ -37,6 +39,17 @@ SITE_RULES = (
 TOKENIZER = "word_bpe_49k.json"
 
 
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph that occurs in several documents, exactly or nearly, and which occurrences to remove."""
+    return repeated_passages(read_table(spark, root, "documents"))
+
+
+def near_equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word sequences."""
+    docs = read_table(spark, root, "documents")
+    return join_similar(docs, words=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
 def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of each 20th vector, by inner product."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")

@@ -188,3 +188,17 @@ def mix_sources(
     )
     placed = rows.join(places.select(F.struct(F.col("*")).alias("_place")), F.col("mix.row") == F.col("_place.row"))
     return placed.withColumn("mix", F.col("_place")).drop("_place"), pieces
+
+
+def mixed_documents(docs: DataFrame, text: str = "text", **options: object) -> DataFrame:
+    """The mix as rows like those of ``docs``, in its columns: each piece is a document of its own.
+
+    A piece's text is the original between its first and last word; a row that a block takes
+    whole keeps its text as it is. ``options`` are those of ``mix_sources``.
+    """
+    placed, pieces = mix_sources(docs, text=text, **options)
+    joined = placed.join(pieces.withColumnRenamed("row", "_row"), F.col("mix.row") == F.col("_row"))
+    words = F.regexp_extract_all(F.col(text), F.lit("[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*"), F.lit(0))
+    part = F.array_join(F.slice(words, F.col("start").cast("int") + 1, F.col("length").cast("int")), "")
+    whole = F.col("length") == F.col("mix.size")
+    return joined.withColumn(text, F.when(whole, F.col(text)).otherwise(part)).select(*docs.columns)
