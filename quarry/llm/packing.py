@@ -25,15 +25,17 @@ from quarry.llm.text import stored
 class WordEncoder(dict):
     """Token ids of texts, with those of words seen before kept.
 
-    It serves tokenizers that never join characters across white space. A word's value is its
-    number; the ids of word ``n`` are ``ids[begin[n] : begin[n] + length[n]]``.
+    It serves byte-level BPE tokenizers that lower-case, and never join letters with other
+    characters or across white space. A word's value is its number; the ids of word ``n`` are
+    ``ids[begin[n] : begin[n] + length[n]]``.
     """
 
-    MOST_WORDS = 500_000
+    MOST_WORDS = 1_000_000
 
     def __init__(self, spec: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
         self.forget()
 
     def forget(self) -> None:
@@ -45,6 +47,8 @@ class WordEncoder(dict):
         stem = word.rstrip(b".,")
         if stem and len(stem) < len(word) and stem.decode().isalpha():
             ids = [x for part in (self[stem], self[word[len(stem) :]]) for x in self.of(part)]
+        elif word.isalpha():  # ASCII letters alone: nothing to normalize or split
+            ids = [token.id for token in self.model.tokenize(word.decode())]
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         self.begin.append(len(self.ids))
