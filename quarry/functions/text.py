@@ -25,7 +25,7 @@ from quarry.functions.columns import let
 
 # Java regex classes; \s is [ \t\n\x0B\f\r].
 _NOT_LETTER_OR_SPACE = r"[^a-zA-Z\s]"
-_TRAILING_SPACE = r"\s+\z"
+_SPACES = " \t\n\x0b\f\r"
 _SPACE = r"\s"
 
 # Spark ML's default English stop-word list (StopWordsRemover.loadDefaultStopWords("english")),
@@ -79,7 +79,7 @@ def tokenize(c: Column | str) -> Column:
                 .otherwise(F.split(trimmed, _SPACE, -1))
             )
 
-        return let(F.regexp_replace(text, _TRAILING_SPACE, ""), on_trimmed)
+        return let(F.rtrim(text, F.lit(_SPACES)), on_trimmed)
 
     return let(F.lower(_col(c)), on_text)
 

@@ -144,9 +144,10 @@ def fill_orders(ids: DataFrame, depth: int) -> DataFrame:
 
 
 def _with_id_rows(postings: DataFrame, ids: DataFrame) -> DataFrame:
-    return postings.join(ids, ["corpus", "id"], "left").select(
-        "corpus", "term", "_rid", "id", "tf", "doc_len", F.coalesce("n_rows", F.lit(1)).cast("long").alias("n_rows")
-    )
+    # Null ids are one id too, so the join must match them.
+    counted = ids.select(F.col("corpus").alias("_corpus"), F.col("id").alias("_id"), "n_rows")
+    same = (F.col("corpus") == F.col("_corpus")) & F.col("id").eqNullSafe(F.col("_id"))
+    return postings.join(counted, same).select("corpus", "term", "_rid", "id", "tf", "doc_len", "n_rows")
 
 
 def index_from_tokens(corpus_tokens: DataFrame, fill_depth: int = 0) -> SearchIndex:

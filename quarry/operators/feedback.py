@@ -1,9 +1,10 @@
 """Pseudo-relevance feedback: expand a query from its own best documents until the ranking settles.
 
 Each round searches with the current query, takes the best ``feedback_docs`` rows as relevant,
-and adds the ``expansion_terms`` terms that best separate them from the corpus: weight =
-occurrences in the feedback rows x ln((N + 1) / (df + 1)). The loop stops when a round returns
-the same top-k ids as the round before, or after ``max_rounds``.
+and adds to the original query the terms that best separate them from the corpus: weight =
+occurrences in the feedback rows x ln((N + 1) / (df + 1)). As only those rows decide the next
+query, the ranking has settled when a query comes up again: one more round would change nothing,
+or start a cycle over. There are finitely many queries, so a round limit isn't needed.
 
 Every round is a few Spark jobs over the whole corpus; only the k winning ids and the few
 expansion terms reach the driver, so what the driver holds is bounded by the parameters.
@@ -54,28 +55,22 @@ def relevance_feedback_search(
     scoring: str = "additive",
     feedback_docs: int = 5,
     n_expansion: int = 5,
-    max_rounds: int = 3,
     k1: float = DEFAULT_K1,
     b: float = DEFAULT_B,
     ids_unique: bool = False,
 ) -> DataFrame:
     """``(rank, id, score, round, query)`` of the settled ranking; ``query`` lists its terms."""
-    spark = tokens.sparkSession
-    query = dict(terms)
-    previous: list[int] | None = None
-    top = None
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    original = dict(terms)
+    query, seen, rounds = original, set(), 0
+    while True:
+        rounds += 1
+        seen.add(tuple(sorted(query.items())))
         top = ranking.search(tokens, sorted(query.items()), k, scoring, k1, b, ids_unique)
-        rows = top.collect()
-        ids = [r["id"] for r in rows]
-        if ids == previous or not ids or rounds == max_rounds:
+        ids = [r["id"] for r in top.collect()]
+        added = expansion_terms(tokens, ids[:feedback_docs], set(original), n_expansion)
+        following = original | {term: 1 for term, _ in added}
+        if tuple(sorted(following.items())) in seen:
             break
-        previous = ids
-        for term, _ in expansion_terms(tokens, ids[:feedback_docs], set(query), n_expansion):
-            query[term] = query.get(term, 0) + 1
-    final = sorted(query.items())
-    if top is None:
-        return spark.createDataFrame([], "rank int, id bigint, score double, round int, query string")
-    label = " ".join(t for t, _ in final)
+        query = following
+    label = " ".join(sorted(query))
     return top.select("rank", "id", "score", F.lit(rounds).alias("round"), F.lit(label).alias("query"))

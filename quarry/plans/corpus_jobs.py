@@ -180,11 +180,11 @@ FROM top t JOIN documents d ON d.doc_id = t.id ORDER BY t.rank"""
 # --- vocabulary ------------------------------------------------------------------------------
 
 def vocabulary_df(spark: SparkSession, root: str) -> DataFrame:
-    return vocabulary.vocabulary_df(_tokens(spark, root))
+    return vocabulary.vocabulary_df(_tokens(spark, root), ids_unique=True)
 
 
 def vocabulary_idf(spark: SparkSession, root: str) -> DataFrame:
-    return vocabulary.vocabulary_idf(_tokens(spark, root))
+    return vocabulary.vocabulary_idf(_tokens(spark, root), ids_unique=True)
 
 
 def term_collection_frequency(spark: SparkSession, root: str) -> DataFrame:

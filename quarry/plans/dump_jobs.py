@@ -50,7 +50,7 @@ def quarantine_bad_dumps(spark: SparkSession, root: str, out_dir: str | None = N
     """Every unreadable dump file with its reason, written as a table and read back."""
     bad = D.quarantine(_files(spark, root), read_xml_dump_files(spark, root).select("file_id", "path", "body"))
     path = out_dir or storage.fresh_dir(spark, "quarantine")
-    storage.write_table(bad.coalesce(1), path)
+    storage.write_table(bad, path)
     return spark.read.schema(D.QUARANTINE_SCHEMA).parquet(path)
 
 
@@ -155,20 +155,22 @@ def xml_build_index(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def stored_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Documents of folder input written as JSON lines and as Parquet; the JSON read-back."""
+    """Documents of folder input through Parquet and then JSON lines, each read with its declared schema."""
     base = out_dir or storage.fresh_dir(spark, "stored_documents")
     docs = D.pages_as_documents(dump_pages(spark, root))
     storage.write_table(docs, f"{base}/parquet", "parquet")
-    storage.write_table(docs, f"{base}/json", "json")
+    parquet = storage.read_stored(spark, f"{base}/parquet", storage.DOCUMENTS_SCHEMA, "parquet")
+    storage.write_table(parquet, f"{base}/json", "json")
     return storage.read_stored(spark, f"{base}/json", storage.DOCUMENTS_SCHEMA, "json")
 
 
 def stored_tokens(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The token table of folder input written as JSON lines and as Parquet; the JSON read-back."""
+    """The token table of folder input through Parquet and then JSON lines, each read with its declared schema."""
     base = out_dir or storage.fresh_dir(spark, "stored_tokens")
     tokens = I.build_index(_files(spark, root), f"{base}/index", "input", search_tables=False)
     storage.write_table(tokens, f"{base}/parquet", "parquet")
-    storage.write_table(tokens, f"{base}/json", "json")
+    parquet = storage.read_stored(spark, f"{base}/parquet", storage.TOKENS_SCHEMA, "parquet")
+    storage.write_table(parquet, f"{base}/json", "json")
     return storage.read_stored(spark, f"{base}/json", storage.TOKENS_SCHEMA, "json")
 
 

@@ -7,6 +7,8 @@ An index lives under one folder of its own::
     <index>/quarantine   source, file_id, path, reason
     <index>/scores       the last search's top scores, one JSON-lines file
     <index>/results      the last search's result documents
+    <index>/search       postings and other search tables, if asked for
+    <index>/state        whether the search tables belong to the stored tokens
 
 Builds overwrite their own folder through Spark's commit protocol and are deterministic, so
 a build that is stopped and started again leaves the same tables, with nothing lost or doubled.
@@ -58,6 +60,10 @@ class IndexPaths:
     def search(self) -> str:
         return f"{self.root}/search"
 
+    @property
+    def state(self) -> str:
+        return f"{self.root}/state"
+
 
 INDEX_CORPUS = "index"  # the corpus name of a single-folder index inside its search tables
 
@@ -69,6 +75,11 @@ def _spread(pages: DataFrame, num_partitions: int | None) -> DataFrame:
     return pages.repartition(n, "file_id", "pos")
 
 
+def _mark_searchable(spark: SparkSession, paths: IndexPaths, searchable: bool) -> None:
+    """Search tables are used only while marked: a build clears the mark first and sets it last."""
+    storage.write_table(spark.createDataFrame([(searchable,)], "searchable boolean"), paths.state)
+
+
 def write_index(
     parsed_pages: DataFrame,
     bad_files: DataFrame,
@@ -78,11 +89,12 @@ def write_index(
 ) -> DataFrame:
     """Write documents, tokens and quarantine (and the search tables); return the tokens."""
     spark = parsed_pages.sparkSession
+    _mark_searchable(spark, paths, False)
     docs = _spread(parsed_pages, num_partitions).select("id", "title", "content")
     storage.write_table(docs, paths.documents, paths.fmt)
     stored_docs = storage.read_stored(spark, paths.documents, storage.DOCUMENTS_SCHEMA, paths.fmt)
     storage.write_table(analysis.analyze_corpus(stored_docs), paths.tokens, paths.fmt)
-    storage.write_table(bad_files.coalesce(1), paths.quarantine, paths.fmt)
+    storage.write_table(bad_files, paths.quarantine, paths.fmt)
     tokens = storage.read_stored(spark, paths.tokens, storage.TOKENS_SCHEMA, paths.fmt)
     if search_tables:
         write_search_tables(tokens, paths)
@@ -92,6 +104,7 @@ def write_index(
 def write_search_tables(tokens: DataFrame, paths: IndexPaths) -> None:
     """Postings, df, rows per id, statistics and unmatched prefixes, stored beside the index."""
     batch.write_search_index(tokens.select(F.lit(INDEX_CORPUS).alias("corpus"), "id", "words_clean"), paths.search)
+    _mark_searchable(tokens.sparkSession, paths, True)
 
 
 def build_index(
@@ -159,11 +172,11 @@ def search_index(
     every token row is scored. Page ids may repeat across files, so scores are summed by id.
     """
     try:
-        search_tables = batch.read_search_index(spark, paths.search)
+        searchable = spark.read.schema("searchable boolean").parquet(paths.state).first()[0]
     except AnalysisException:
-        search_tables = None
-    if search_tables is not None:
-        top = batch.search_one(search_tables, query, INDEX_CORPUS, k, scoring, k1, b)
+        searchable = False
+    if searchable:
+        top = batch.search_one(batch.read_search_index(spark, paths.search), query, INDEX_CORPUS, k, scoring, k1, b)
     else:
         terms = analysis.query_terms(spark, query)
         top = ranking.search(tokens, terms, k=k, scoring=scoring, k1=k1, b=b, ids_unique=False)
@@ -227,6 +240,7 @@ def upsert_stored_index(
 
     docs, tokens = load_index(spark, src_root, fmt)
     dst = IndexPaths(dst_root, fmt)
+    _mark_searchable(spark, dst, False)
     storage.write_table(R.merge_documents(docs, revisions), dst.documents, fmt)
     storage.write_table(R.merge_tokens(tokens, revisions), dst.tokens, fmt)
     merged_docs, merged_tokens = load_index(spark, dst_root, fmt)

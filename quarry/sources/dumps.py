@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.columns import let
+
 CURRENT = "content"  # current layout: text in revision.text.content
 LEGACY = "__text"  # old layout: text in revision.text.__text
 CORRUPT = "_corrupt_record"
@@ -81,7 +83,14 @@ _LOOSE = _mw(
         )
     )
 )
-_OPTS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_OPTS = {
+    "columnNameOfCorruptRecord": CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_LISTED = _with_corrupt([T.StructField("d", T.ArrayType(T.StringType()))])
+_WRAPPED = _with_corrupt([T.StructField("d", T.StringType())])
 
 
 def _fails(body: Column, schema: T.StructType) -> Column:
@@ -92,9 +101,19 @@ _JSON_SPACE = " \t\n\r"
 
 
 def _one_object(body: Column) -> Column:
-    # Spark's reader stops after the first complete value; text after it must be white space.
-    space = F.lit(_JSON_SPACE)
-    return F.ltrim(body, space).startswith("{") & F.rtrim(body, space).endswith("}")
+    # Spark's reader stops after the first complete value. Inside a list, more values or other
+    # text after it show; a surplus bracket that would end the list early can't end an object.
+    def alone(listed: Column) -> Column:
+        return listed[CORRUPT].isNull() & (F.size(listed["d"]) == 1)
+
+    listed = F.from_json(F.concat(F.lit('{"d":['), body, F.lit("]}")), _LISTED, _OPTS)
+    wrapped = F.concat(F.lit('{"d":'), body, F.lit("}"))
+    return F.ltrim(body, F.lit(_JSON_SPACE)).startswith("{") & let(listed, alone) & ~_fails(wrapped, _WRAPPED)
+
+
+def _null_page(body: Column) -> Column:
+    pages = F.from_json(body, _PAGE_ARRAY, _OPTS)["mediawiki"]["page"]
+    return F.coalesce(F.exists(pages, lambda p: p.isNull()), F.lit(False))
 
 
 def json_reason(body: Column) -> Column:
@@ -102,7 +121,7 @@ def json_reason(body: Column) -> Column:
     return (
         F.when(_fails(body, _ANY_OBJECT) | ~_one_object(body), F.lit("not_json"))
         .when(
-            _fails(body, _MW_OBJECT) | _fails(body, _PAGE_ARRAY) | _fails(body, _PAGE_OBJECTS),
+            _fails(body, _MW_OBJECT) | _fails(body, _PAGE_ARRAY) | _fails(body, _PAGE_OBJECTS) | _null_page(body),
             F.lit("page_not_array"),
         )
         .when(_fails(body, _PAGE_IDS), F.lit("bad_page"))
@@ -123,7 +142,8 @@ def _loose_pages(body: Column) -> Column:
 def parse_json_dumps(files: DataFrame) -> DataFrame:
     """``(file_id, path, reason, pages)``: one row per file; ``pages`` is null for bad files."""
     parsed = files.select("file_id", "path", "body", F.from_json("body", dump_schema(), _OPTS).alias("_j"))
-    ok = F.col(f"_j.{CORRUPT}").isNull() & _one_object(F.col("body"))
+    whole_pages = ~F.coalesce(F.exists("_j.mediawiki.page", lambda p: p.isNull()), F.lit(False))
+    ok = F.col(f"_j.{CORRUPT}").isNull() & whole_pages & _one_object(F.col("body"))
     reason = F.when(ok, F.lit(None).cast("string")).otherwise(json_reason(F.col("body")))
     with_reason = parsed.select("file_id", "path", "body", "_j", reason.alias("reason"))
     pages = (
@@ -139,7 +159,7 @@ def _unnest(parsed: DataFrame, text_path: str) -> DataFrame:
     return exploded.select(
         F.col("file_id").cast("long"),
         F.col("pos").cast("int"),
-        F.col("p.id").cast("long").alias("id"),
+        F.col("p.id").try_cast("long").alias("id"),
         F.col("p.title").alias("title"),
         F.col(f"p.{text_path}").alias("content"),
     )
@@ -185,7 +205,7 @@ XML_SCHEMA = _with_corrupt(
             T.ArrayType(
                 T.StructType(
                     [
-                        T.StructField("id", T.LongType()),
+                        T.StructField("id", T.StringType()),
                         T.StructField("title", T.StringType()),
                         T.StructField("revision", T.StructType([T.StructField("text", T.StringType())])),
                     ]
@@ -198,10 +218,26 @@ XML_SCHEMA = _with_corrupt(
 _XML_OPTS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
 
+def _one_root(body: Column) -> Column:
+    """Whether nothing but white space, comments and instructions follows the root element."""
+    plain = F.regexp_replace(body, r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>", "")
+
+    def closed(text: Column) -> Column:
+        root = F.regexp_extract(text, r"<([^!?/\s>]+)", 1)
+        end = F.concat(F.lit("</"), root)
+        after = F.substring(text, F.instr(text, end) + F.length(end), F.length(text))
+        empty = F.regexp_like(text, F.lit(r"^\s*(<![^>]*>\s*)?<[^>]*/>\s*$"))
+        return empty | ((F.instr(text, end) > 0) & F.regexp_like(after, F.lit(r"^\s*>\s*$")))
+
+    return F.coalesce(let(plain, closed), F.lit(False))
+
+
 def parse_xml_dumps(files: DataFrame) -> DataFrame:
     """``(file_id, path, reason, pages)``; reason ``not_xml`` for bodies that are not well-formed."""
-    parsed = files.select("file_id", "path", F.from_xml("body", XML_SCHEMA, _XML_OPTS).alias("_x"))
-    bad = F.col(f"_x.{CORRUPT}").isNotNull()
+    parsed = files.select(
+        "file_id", "path", F.from_xml("body", XML_SCHEMA, _XML_OPTS).alias("_x"), _one_root(F.col("body")).alias("_one_root")
+    )
+    bad = F.col(f"_x.{CORRUPT}").isNotNull() | ~F.col("_one_root")
     return parsed.select(
         "file_id",
         "path",

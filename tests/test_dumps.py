@@ -8,8 +8,8 @@ from quarry.sources import dumps as D
 SAMPLE = {
     "mediawiki": {
         "page": [
-            {"id": 4776, "title": "Document Title", "revision": {"text": {"content": "the document text"}}},
-            {"id": 4222, "title": "Document Title2", "revision": {"text": {"content": "the document text"}}},
+            {"id": 31, "title": "Harbour", "revision": {"text": {"content": "a quay by the river"}}},
+            {"id": 12, "title": "Mill", "revision": {"text": {"content": "a quay by the river"}}},
         ],
         "version": 0.1,
     }
@@ -26,8 +26,8 @@ def test_sample_dump_flattens(spark):
     files = files_df(spark, [("input/a", json.dumps(SAMPLE, indent=2))])
     pages = [tuple(r) for r in D.json_pages(files, "input").orderBy("pos").collect()]
     assert pages == [
-        (1, 0, 4776, "Document Title", "the document text"),
-        (1, 1, 4222, "Document Title2", "the document text"),
+        (1, 0, 31, "Harbour", "a quay by the river"),
+        (1, 1, 12, "Mill", "a quay by the river"),
     ]
 
 
@@ -64,7 +64,7 @@ def test_reasons_and_good_edge_files(spark):
     pages = {r["id"]: (r["title"], r["content"]) for r in D.json_pages(files, "input").collect()}
     assert pages[3] == ("t", None)
     assert pages[9] == ("été", "café")
-    assert set(pages) == {4776, 4222, 3, 9}
+    assert set(pages) == {31, 12, 3, 9}
 
 
 def test_legacy_layout_reads_old_text_field(spark):
@@ -108,15 +108,15 @@ def test_build_search_stored_json_and_parquet(spark, tmp_root):
     for fmt in ("parquet", "json"):
         root = os.path.join(tmp_root, fmt)
         tokens = I.build_index(files, root, "input", fmt=fmt)
-        assert sorted(tuple(r) for r in tokens.collect()) == [(4222, ["document", "text"]), (4776, ["document", "text"])]
+        assert sorted(tuple(r) for r in tokens.collect()) == [(12, ["quay", "river"]), (31, ["quay", "river"])]
         q = [r.asDict() for r in spark.read.schema(D.QUARANTINE_SCHEMA).format(fmt).load(f"{root}/quarantine").collect()]
         assert q == [{"source": "json", "file_id": 2, "path": "input/b", "reason": "not_json"}]
-        top = [tuple(r) for r in I.search_stored_index(spark, root, "document", fmt=fmt).collect()]
-        assert top == [(1, 4222, 1.0), (2, 4776, 1.0)]
+        top = [tuple(r) for r in I.search_stored_index(spark, root, "quay", fmt=fmt).collect()]
+        assert top == [(1, 12, 1.0), (2, 31, 1.0)]
         scores = open([os.path.join(f"{root}/scores", n) for n in os.listdir(f"{root}/scores") if n.endswith(".json")][0]).read()
-        assert [json.loads(x) for x in scores.splitlines()] == [{"id": 4222, "score": 1.0}, {"id": 4776, "score": 1.0}]
+        assert [json.loads(x) for x in scores.splitlines()] == [{"id": 12, "score": 1.0}, {"id": 31, "score": 1.0}]
         none = [tuple(r) for r in I.search_stored_index(spark, root, "Victorian era", fmt=fmt).collect()]
-        assert none == [(1, 4222, 0.0), (2, 4776, 0.0)]
+        assert none == [(1, 12, 0.0), (2, 31, 0.0)]
 
 
 def test_missing_index_fails(spark, tmp_root):
@@ -124,7 +124,7 @@ def test_missing_index_fails(spark, tmp_root):
     from pyspark.errors import AnalysisException
 
     with pytest.raises(AnalysisException):
-        I.search_stored_index(spark, os.path.join(tmp_root, "nothing"), "document").collect()
+        I.search_stored_index(spark, os.path.join(tmp_root, "nothing"), "quay").collect()
 
 
 def test_duplicate_ids_and_truncation_collisions(spark):
@@ -146,3 +146,38 @@ def test_duplicate_ids_and_truncation_collisions(spark):
     assert dups == {5: (2, 2, True), 6: (2, 1, False), 7: (2, 1, True)}
     coll = {r["low"]: (r["n_ids"], r["min_id"], r["max_id"]) for r in truncation_collisions(pages).collect()}
     assert coll == {5: (3, 5, 5 + 2 * two32), two32 - 1: (2, -1, two32 - 1)}
+
+
+def test_only_one_strict_json_object_is_read(spark):
+    # Deliberately broken bodies.
+    good = json.dumps(SAMPLE)
+    bodies = [good, good + good, good + ", " + good, good + " junk }", good + "}", good + "]", good + "]}", "{'mediawiki': {}}",
+              '{"mediawiki": {"page": [{"id": 1, "x": NaN}]}}', '{"mediawiki": {"page": [null]}}']
+    files = files_df(spark, [(f"input/{i}", b) for i, b in enumerate(bodies)])
+    got = {r["path"]: r["reason"] for r in D.json_quarantine(files).collect()}
+    assert got == {f"input/{i}": "not_json" for i in range(1, 9)} | {"input/9": "page_not_array"}
+
+
+def test_xml_needs_one_root_and_keeps_odd_ids(spark):
+    # Deliberately broken bodies.
+    page = "<page><title>t</title><id>{}</id><revision><text>x</text></revision></page>"
+    root = "<mediawiki>" + page + "</mediawiki>"
+    bodies = [root.format(1), root.format("abc"), root.format(2) + " tail", root.format(3) + "<more/>", root.format(4) + root.format(5),
+              root.format(6) + "\n<!-- end -->\n"]
+    files = files_df(spark, [(f"xml/{i}", b) for i, b in enumerate(bodies)])
+    assert {r["path"] for r in D.xml_quarantine(files).collect()} == {"xml/2", "xml/3", "xml/4"}
+    assert sorted((r["file_id"], r["id"]) for r in D.xml_pages(files).collect()) == [(1, 1), (2, None), (6, 6)]
+
+
+def test_a_rebuild_without_search_tables_forgets_the_old_ones(spark, tmp_root):
+    def dump(i, text):
+        return json.dumps({"mediawiki": {"page": [{"id": i, "title": "t", "revision": {"text": {"content": text}}}]}})
+
+    I.build_index(files_df(spark, [("input/a", dump(1, "beta"))]), tmp_root)
+    I.build_index(files_df(spark, [("input/b", dump(2, "beta"))]), tmp_root, search_tables=False)
+    assert [r["id"] for r in I.search_stored_index(spark, tmp_root, "beta").collect()] == [2]
+
+
+def test_quarantine_keeps_the_partitions_of_its_input(spark):
+    files = files_df(spark, [(f"input/{i}", "x") for i in range(8)]).repartition(8)
+    assert D.json_quarantine(files).rdd.getNumPartitions() == 8

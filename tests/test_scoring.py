@@ -125,13 +125,14 @@ def test_relevance_feedback_settles_and_starts_from_plain_search(spark):
         (6, "memory executor".split()),
     ]
     t = spark.createDataFrame(rows, "id long, words_clean array<string>")
-    one_round = feedback.relevance_feedback_search(t, [("spark", 1)], k=3, max_rounds=1, feedback_docs=2)
-    plain = ranking.search(t, [("spark", 1)], k=3)
-    assert [tuple(r)[:3] for r in one_round.collect()] == [tuple(r) for r in plain.collect()]
-    out = feedback.relevance_feedback_search(t, [("spark", 1)], k=3, feedback_docs=2, n_expansion=2, max_rounds=6).collect()
-    assert len(out) == 3 and out[0]["round"] <= 6
-    assert "spark" in out[0]["query"].split() and len(out[0]["query"].split()) > 1
-    assert {r["id"] for r in out} <= {1, 2, 3, 6}
+    out = feedback.relevance_feedback_search(t, [("spark", 1)], k=3, feedback_docs=2, n_expansion=2).collect()
+    query = out[0]["query"].split()
+    assert len(out) == 3 and "spark" in query and len(query) > 1
+    # One more round: the same feedback rows give the same query, and so the same ranking.
+    again = ranking.search(t, [(w, 1) for w in query], k=3).collect()
+    more = feedback.expansion_terms(t, [r["id"] for r in again][:2], {"spark"}, 2)
+    assert [r["id"] for r in again] == [r["id"] for r in out]
+    assert sorted({"spark"} | {w for w, _ in more}) == query
 
 
 def test_long_queries_count_the_same_way(spark, data_dir):

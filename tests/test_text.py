@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
@@ -82,3 +84,10 @@ def test_request_terms_counts_repeats(spark):
 def test_query_terms_on_driver_are_sorted(spark):
     assert analysis.query_terms(spark, "Tion, the thanedble oution!") == [("oution", 1), ("thanedble", 1), ("tion", 1)]
     assert analysis.query_terms(spark, None) == []
+
+
+def test_long_inner_white_space_takes_linear_time(spark):
+    text = "a" + " " * 200_000 + "b"
+    started = time.monotonic()
+    row = spark.createDataFrame([(text,)], "t string").select(F.size(T.tokenize("t")).alias("n")).first()
+    assert row["n"] == 200_001 and time.monotonic() - started < 20
