@@ -30,7 +30,9 @@ def _with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without their source's boilerplate lines."""
-    return _with_text(apply_rules(docs).filter("quality.kept"), docs.columns, F.col("quality.text"))
+    # Written before the filter: Spark would move the filter down and compute the measures again for it.
+    rated = stored(apply_rules(docs).drop("text").withColumn("quality", F.struct("quality.kept", "quality.text")), "rated")
+    return _with_text(rated.filter("quality.kept"), docs.columns, F.col("quality.text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
