@@ -7,6 +7,7 @@ group leaves about one sequence part-filled.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,12 +23,19 @@ from quarry.llm.arrays import byte_slices, ranges
 from quarry.llm.text import stored
 
 
+#: Latin letters in lower case, then marks other than an apostrophe: the tokenizer always splits between the two.
+LETTERS_AND_MARKS = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])*)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level models name a byte by the character of that number, but for unprintable ones; these occur in such letters.
+BYTE_NAMES = {0x9F: 0x141, 0xA0: 0x142, 0xAD: 0x143}
+
+
 class WordEncoder(dict):
     """Token ids of texts, with those of words seen before kept.
 
     It serves byte-level BPE tokenizers that lower-case, and never join letters with other
     characters or across white space. A word's value is its number; the ids of word ``n`` are
-    ``ids[begin[n] : begin[n] + length[n]]``.
+    ``ids[begin[n] : begin[n] + length[n]]``. New words get their number at once and their ids
+    from ``learn``, all together.
     """
 
     MOST_WORDS = 1_000_000
@@ -40,25 +48,40 @@ class WordEncoder(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.ids, self.begin, self.length = [], [], []
-        self.arrays = (np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        self.new: list[bytes] = []
+        self.ids, self.begin, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word: bytes) -> int:
-        stem = word.rstrip(b".,")
-        if stem and len(stem) < len(word) and stem.decode().isalpha():
-            ids = [x for part in (self[stem], self[word[len(stem) :]]) for x in self.of(part)]
-        elif word.isalpha():  # ASCII letters alone: nothing to normalize or split
-            ids = [token.id for token in self.model.tokenize(word.decode())]
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self.begin.append(len(self.ids))
-        self.length.append(len(ids))
-        self.ids += ids
-        self[word] = number = len(self.begin) - 1
+        self[word] = number = len(self)
+        self.new.append(word)
         return number
 
-    def of(self, number: int) -> list[int]:
-        return self.ids[self.begin[number] : self.begin[number] + self.length[number]]
+    def learn(self) -> None:
+        """The ids of new words; letters and the marks behind them are looked up once each, not in every combination."""
+        ids: list[int] = []
+        length: list[int] = []
+        joined: list[int] = []
+        halves: list[int] = []
+        for word in self.new:  # grows by the halves of its words
+            before, found = len(ids), LETTERS_AND_MARKS.fullmatch(word)
+            if not found:
+                ids += self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            elif found[1] and found[2]:
+                joined.append(len(self.begin) + len(length))
+                halves += self[found[1]], self[found[2]]
+            else:
+                ids += [token.id for token in self.model.tokenize(word.decode("latin-1").translate(BYTE_NAMES))]
+            length.append(len(ids) - before)
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum([0, *length[:-1]])])
+        self.length = np.concatenate([self.length, length])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+        if joined:
+            part = self.length[halves]
+            copied = self.ids[ranges(self.begin[halves], part)]
+            self.length[joined] = both = part.reshape(-1, 2).sum(axis=1)
+            self.begin[joined] = len(self.ids) + np.cumsum(both) - both
+            self.ids = np.concatenate([self.ids, copied])
+        self.new = []
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -66,12 +89,11 @@ class WordEncoder(dict):
             self.forget()
         words = [t.lower().split() for t in texts]
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
-        if len(self.arrays[1]) < len(self.begin):
-            self.arrays = (np.array(self.ids, np.uint32), np.array(self.begin), np.array(self.length))
-        ids, begin, length = self.arrays
-        found = ids[ranges(begin[numbers], length[numbers])] if len(numbers) else ids[:0]
-        after = np.concatenate([[0], np.cumsum(length[numbers])]) if len(numbers) else np.zeros(1, np.int64)
-        ends = after[np.cumsum([0, *map(len, words)])]
+        if self.new:
+            self.learn()
+        length = self.length[numbers]
+        found = self.ids[ranges(self.begin[numbers], length)]
+        ends = np.concatenate([[0], np.cumsum(length)])[np.cumsum([0, *map(len, words)])]
         out = [found[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
         for i, t in enumerate(texts):
             if b"<|" in t:  # may hold the name of a special token, which is case-sensitive

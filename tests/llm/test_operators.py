@@ -174,3 +174,15 @@ def test_vectors(spark):
         hits += len(set(want) & set(got))
     assert hits >= 0.9 * 120
     assert nearest_vectors(frame.filter("vec_id > 999"), frame).count() == 0
+
+
+def test_kept_words_give_the_tokenizers_ids():
+    from quarry.llm.packing import WordEncoder
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    # Made-up texts: marks after letters, contractions, accents composed and not, other scripts, control characters.
+    texts = ["", "naïve!! naïve... It's don't, X'S", "e\u0301t\u00e9 \u00c9T\u00c9 à\u00a0la 12.5km", "日本語。 ß$$$ a\x00b q\u0085r", "$$$ naïve"]
+    for _ in range(2):  # the second time from the words kept
+        found = encoder.encode([t.encode() for t in texts])
+        assert [list(ids) for ids in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
