@@ -136,15 +136,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def field(name: str) -> Column:
         found = F.regexp_extract(head, f"(?im)^{name}: *([^\\r\\n]*)", 1)
         return F.when(whole & (found != ""), found)
+
+    lines = spark.read.option("lineSep", MAGIC).text(path)
+    code = F.xxhash64("value").alias("code")
+    size = F.octet_length("value").cast("long").alias("bytes")
     raw = (
-        spark.read.option("lineSep", MAGIC)
-        .text(path)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
+        lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
         .select(
             F.col("file_path").alias("file"),
             F.col("file_block_start").alias("part"),
             "n",
-            F.octet_length("value").cast("long").alias("bytes"),
+            code,
+            size,
             F.octet_length(head).cast("long").alias("head"),
             field("Content-Length").alias("size"),
             F.struct(
@@ -162,13 +165,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # A record without the magic in its payload is one fragment, and its digest is taken here.
     alone = F.coalesce(F.col("bytes") - F.col("head") - 8 == F.col("size"), F.lit(False))
     body = F.expr("substring(value, cast(head + 5 as int), cast(size as int))")
-    rows = stored(raw.withColumn("digest", F.when(alone, sha1_base32(body))), "warc-fragments")
+    rows = stored(raw.withColumn("digest", F.when(alone, sha1_base32(body))).drop("value"), "warc-fragments")
     by_file = Window.partitionBy("file").orderBy("part", "n")
     through = F.sum(F.col("bytes") + len(MAGIC)).over(by_file.rowsBetween(Window.unboundedPreceding, 0))
     end = F.sum(F.col("bytes") + len(MAGIC)).over(Window.partitionBy("file")) - len(MAGIC)
     # A fragment's place is that of the magic before it; the first one of a file has none.
     places = stored(
-        rows.select("file", "part", "n", "head", "size", end.alias("end"), (through - F.col("bytes") - 2 * len(MAGIC)).alias("at")),
+        rows.select(
+            "file", "part", "n", "code", "bytes", "head", "size",
+            end.alias("end"), (through - F.col("bytes") - 2 * len(MAGIC)).alias("at"),
+        ),
         "warc-places",
     )
     possible = (
@@ -188,13 +194,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         whole = MAGIC.encode().join(parts["value"])[start : start + int(parts["size"].iloc[0])]
         return pd.DataFrame({"n": [key[0]], "joined": [b32encode(sha1(whole).digest()).decode()]})
 
-    mended = (
-        owned.join(split, "owner")
-        .select("owner", "n", "at", "head", "size")
-        .join(rows.select("n", "value"), "n")
-        .groupBy("owner")
-        .applyInPandas(digest, "n long, joined string")
+    # Few payloads hold the magic; only their fragments are read again, found by their content.
+    parts = stored(owned.join(split, "owner").select("owner", "code", "bytes", "at", "head", "size"), "warc-split-payloads")
+    values = (
+        lines.select(code, size, F.col("value").cast("binary").alias("value"))
+        .join(parts.select("code", "bytes"), ["code", "bytes"], "left_semi")
+        .dropDuplicates(["code", "bytes"])
     )
+    mended = parts.join(values, ["code", "bytes"]).groupBy("owner").applyInPandas(digest, "n long, joined string")
     f = F.col("fields")
     again = F.lower(f["record_type"]) == "revisit"
     return (
