@@ -63,13 +63,14 @@ def candidate_links(groups: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all of ``(group, size, keys)`` with a common key and sizes that allow a match.
 
     The postings are sorted over the cluster by key and size, so a frequent key spreads over many
-    tasks, and each posting is linked with the one before it. Where a task's postings begin,
-    the one before is another task's last; these few are linked in a step of their own.
+    tasks. Postings belong together as long as each is near the one before; a task links them all
+    with their smallest group, which makes flat stars rather than long chains. Where a task's
+    postings begin, the one before is another task's last; these few are linked in a step of their own.
     """
     postings = groups.select(F.explode("keys").alias("token"), "size", "group")
     order = ["token", "size", "group"]
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[np.ndarray, ...] | None = None
         for batch in batches:
             token, size, group = (batch.column(i).to_numpy() for i in range(3))
@@ -78,8 +79,11 @@ def candidate_links(groups: DataFrame, percent: int) -> DataFrame:
             edge = [] if last else [(token[0], size[0], group[0])]
             if last:
                 token, size, group = (np.append(a, b) for a, b in zip(last, (token, size, group), strict=True))
-            near = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (group[1:] != group[:-1])
-            yield rows(group[:-1][near], group[1:][near], edge)
+            near = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            starts = np.flatnonzero(np.append(True, ~near))
+            lowest = np.repeat(np.minimum.reduceat(group, starts), np.diff(np.append(starts, len(group))))
+            other = group != lowest
+            yield rows(lowest[other], group[other], edge)
             last = token[-1:], size[-1:], group[-1:]
         if last:
             yield rows(group[:0], group[:0], [tuple(x[0] for x in last)])
@@ -91,7 +95,7 @@ def candidate_links(groups: DataFrame, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "token", "size"])
 
     spread = postings.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(spread.mapInArrow(chain, "a long, b long, token long, size long"), "candidate-links")
+    found = stored(spread.mapInArrow(link, "a long, b long, token long, size long"), "candidate-links")
     # Two rows per task.
     before = Window.partitionBy("token").orderBy("size", "b")
     edges = found.filter("token is not null").select(
@@ -170,5 +174,3 @@ def verified_links(texts: DataFrame, members: DataFrame, k: int, percent: int) -
 
     joined = texts.join(placed, ["code", "at"]).select("lot", "family", "code", "text")
     return joined.groupBy("lot").applyInArrow(compare, "a long, b long")
-
-
