@@ -74,6 +74,16 @@ def test_repeated_passages(spark):
     assert repeated_passages(docs_frame(spark, [])).count() == 0
 
 
+def test_repeated_passages_across_and_inside_lines(spark):
+    passage = made_up(8, 50).split()
+    verse = "\n".join(" ".join(passage[i : i + 5]) for i in range(0, 50, 5))
+    rows = [(1, "s", f"{made_up(1, 70)} a {' '.join(passage)} b {made_up(2, 70)}"), (2, "s", f"x {made_up(3, 90)} c\n{verse}\nd")]
+    rows += [(3, "s", f"{made_up(4, 9)} e {verse.upper()}"), (4, "s", made_up(9, 200)), (5, "s", " ".join(["f", *passage[:31], "g"]))]
+    out = sorted(repeated_passages(docs_frame(spark, [*ODD, *rows])).collect(), key=lambda r: r["doc_id"])
+    assert [(r["doc_id"], r["start"], r["words"], r["removed"]) for r in out] == [(1, 71, 50, False), (2, 92, 50, True), (3, 10, 50, True)]
+    assert len({r["component_id"] for r in out}) == 1 and {r["first_doc_id"] for r in out} == {1}
+
+
 def test_secrets(spark):
     # Made-up credentials.
     text = "é password: hunter2hunter2 and token = abc then AKIA" + "Q" * 16 + " " + "0f" * 12
