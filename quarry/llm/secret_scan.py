@@ -19,6 +19,14 @@ from quarry.llm.text import stored
 
 #: Alternatives of a literal beyond this number are not told apart in a trigram query.
 MAX_ALTERNATIVES = 8
+#: A key runs to its END line. If that is missing, it is the header fields and base64 lines that follow, of which
+#: the last may be short. Possessive repeats keep Java from recursing once per character.
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    "(?:(?:(?!-----)[\\s\\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    "|(?:\\s*[A-Z][A-Za-z-]+:[^\\n]*\\n)*+(?:[\\s\\\\]*[A-Za-z0-9+/=]{16,})++"
+    "(?:[\\s\\\\]*[\\n\\\\][\\x20\\t]*[A-Za-z0-9+/]{1,15}={0,2}(?![^\\r\\n]))?)?"
+)
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -43,7 +51,7 @@ SECRET_RULES = (
     SecretRule("hex", "[0-9a-f]{24,}"),
     SecretRule("github", "ghp_[A-Za-z0-9]{36,}"),
     SecretRule("slack", "xox[bp]-[A-Za-z0-9-]{20,}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
 )
 
 

@@ -97,6 +97,23 @@ def test_secrets(spark):
     assert rows[1]["secrets"] == [] and rows[1]["t"] is None
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: whole, encrypted, cut off, and only named.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEab+/" * 8
+    texts = {
+        f"a\n{begin}\n{line}\n{line}\nab==\n{end}\nb c": "a\n[secret]\nb c",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,AB\n\n{line}\n{end} x": "[secret] x",
+        f"{begin}\n{line}\n{line}\nQk9=\nand so on\n{begin}\n{line}\n{end}": "[secret]\nand so on\n[secret]",
+        f"{begin}\nDEK-Info: AB\n\n{line}\r\n{line[:9]}": "[secret]",
+        f"the line {begin} comes first": "the line [secret] comes first",
+        f"{begin}\n{(line + chr(10)) * 20000}{end}.": "[secret].",
+        f"{begin}\n{(line + chr(10)) * 20000}is all": "[secret]\nis all",
+    }
+    found = scan_secrets(docs_frame(spark, [(i, "s", t) for i, t in enumerate(texts)]))
+    out = found.select("doc_id", redact(F.col("text"), F.col("secrets")).alias("t")).orderBy("doc_id").collect()
+    assert [r["t"] for r in out] == list(texts.values())
+
+
 def test_mix_meets_targets(spark):
     assert target_words([100, 100, 10], [1, 2, 3], 3) == [60.0, 120.0, 30.0]
     assert sorted(permute(np.arange(1000), 1000, 3)) == list(range(1000))
