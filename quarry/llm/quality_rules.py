@@ -15,6 +15,8 @@ from quarry.llm.text import SPACE, lower_ascii, split_words, stored
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+#: Words in a line that is boilerplate by the number of its documents alone.
+LONG_LINE = 3
 
 
 def repeated_window_words(words: Column, k: int = WINDOW) -> Column:
@@ -69,40 +71,42 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda x: F.length(F.trim(x, F.lit(SPACE))) > 0)
 
 
-def _line_code(line: Column) -> Column:
-    """A line's identity across documents: white space around it and the case of A-Z don't count."""
-    return F.xxhash64(lower_ascii(F.trim(line, F.lit(SPACE))))
+def _line_code(host: Column, line: Column) -> Column:
+    """A line's identity across a host's documents: white space around it and the case of A-Z don't count."""
+    return F.xxhash64(host, lower_ascii(F.trim(line, F.lit(SPACE))))
 
 
 def frequent_lines(docs: DataFrame, host: str, text: str, min_docs: int, max_share: float) -> DataFrame:
-    """``(host, lines)``: per host, the codes of lines in more documents than allowed.
+    """``(doc, lines)``: for each host and text, by their common hash, the codes of its lines in too many documents.
 
-    The limit is ``max_share`` of the host's documents, at least ``min_docs``. Equal texts count
-    as one document, so copies of a page don't turn its content into boilerplate. A host has at
-    most (its lines per document / ``max_share``) such lines.
+    A line of ``LONG_LINE`` words or more may be in ``min_docs`` documents of a host, however large
+    that is. Shorter ones recur in good texts too, so they may also be in ``max_share`` of them.
+    Equal texts count as one document, so copies of a page don't turn its content into boilerplate.
     """
-    rows = stored(
-        docs.select(
-            F.col(host).alias("host"),
-            F.xxhash64(text).alias("doc"),
-            F.array_distinct(F.transform(_lines(F.col(text)), _line_code)).alias("codes"),
-        ),
-        "line-codes",
-    )
-    totals = rows.groupBy("host").agg(F.count_distinct("doc").alias("docs"))
-    counts = (
-        rows.select("host", "doc", F.explode("codes").alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count_distinct("doc").alias("n"))
-        .filter(F.col("n") > min_docs)
+    of = F.col(host)
+    rows = docs.select(
+        of.alias("host"),
+        F.xxhash64(of, F.coalesce(F.col(text), F.lit(""))).alias("doc"),
+        F.array_distinct(
+            F.transform(
+                _lines(F.col(text)),
+                lambda x: F.struct(_line_code(of, x).alias("line"), (F.size(split_words(x)) >= LONG_LINE).alias("long")),
+            )
+        ).alias("codes"),
     )
-    over = counts.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
-    return stored(
-        over.filter(F.col("n") > F.col("docs") * max_share)
-        .groupBy(F.col("c.host").alias("host"))
-        .agg(F.collect_list("line").alias("lines")),
-        "frequent-lines",
+    rows = stored(rows.dropDuplicates(["doc"]), "line-codes")
+    totals = rows.groupBy("host").agg(F.count("*").alias("docs")).withColumnRenamed("host", "of")
+    lines = rows.select("host", "doc", F.explode("codes").alias("code")).select("host", "doc", "code.*")
+    counts = lines.groupBy("host", "line", "long").agg(F.count("*").alias("n")).filter(F.col("n") > min_docs)
+    over = counts.join(totals, F.col("host").eqNullSafe(F.col("of")))
+    frequent = stored(over.filter(F.col("long") | (F.col("n") > F.col("docs") * max_share)).select("line", "n"), "frequent-lines")
+    # Lines with a thousandth of all occurrences are less than a thousand, so they go to every task; the others spread well.
+    hot = F.col("n") * 1000 > (frequent.agg(F.sum("n")).first()[0] or 0)
+    places = lines.select("doc", "line").join(F.broadcast(frequent.filter(hot)), "line", "left")
+    found = places.filter("n is not null").select("doc", "line").union(
+        places.filter("n is null").select("doc", "line").join(frequent.filter(~hot).select("line"), "line")
     )
+    return stored(found.groupBy("doc").agg(F.collect_set("line").alias("lines")), "frequent-lines-of-texts")
 
 
 def apply_rules(
@@ -122,15 +126,15 @@ def apply_rules(
     Rows without a host form one host of their own. Repeated rows each get their own result, and
     further columns pass through, whatever their names (but for ``quality``, which is replaced).
     """
-    hosts = frequent_lines(docs, host, text, min_docs, max_share).select(
-        F.struct(F.col("host").alias("host"), F.col("lines").alias("lines")).alias("_frequent")
+    listed = frequent_lines(docs, host, text, min_docs, max_share).select(
+        F.struct("doc", "lines").alias("_frequent")
     )
     full = F.coalesce(F.col(text), F.lit(""))
 
     def measures(words: Column, frequent: Column) -> Column:
         cut = F.filter(
             F.split(full, "\n"),
-            lambda x: (F.length(F.trim(x, F.lit(SPACE))) == 0) | ~F.array_contains(frequent, _line_code(x)),
+            lambda x: (F.length(F.trim(x, F.lit(SPACE))) == 0) | ~F.array_contains(frequent, _line_code(F.col(host), x)),
         )
         left = F.when(F.size(frequent) > 0, F.array_join(cut, "\n")).otherwise(full)
         return F.struct(
@@ -144,7 +148,7 @@ def apply_rules(
         )
 
     none = F.array().cast("array<bigint>")
-    joined = docs.join(hosts, F.col(host).eqNullSafe(F.col("_frequent.host")), "left")
+    joined = docs.join(listed, F.xxhash64(F.col(host), full) == F.col("_frequent.doc"), "left")
     rows = joined.withColumn(
         "quality",
         let(F.coalesce(F.col("_frequent.lines"), none), lambda f: let(split_words(full), lambda w: measures(w, f))),

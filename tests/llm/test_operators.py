@@ -48,6 +48,15 @@ def test_quality_rules(spark):
     assert apply_rules(docs_frame(spark, [])).count() == 0
 
 
+def test_boilerplate_of_a_large_host(spark):
+    shared = made_up(0, 9)
+    rows = [(i, None if i % 2 else "s", made_up(i, 40) + ("\n" + shared + "\nhome" if i < 50 else "")) for i in range(400)]
+    rows += [(1000 + i, "t", made_up(i, 40) + "\n" + shared) for i in range(20)] + [(2000, "s", made_up(1, 20) + "\n" + shared)] * 30
+    out = {r["doc_id"]: r["quality"] for r in apply_rules(docs_frame(spark, rows)).collect()}
+    assert all(out[i]["text"] == made_up(i, 40) + "\nhome" * (i < 50) for i in range(400))
+    assert all(shared in out[1000 + i]["text"] for i in range(20)) and out[2000]["text"] == made_up(1, 20)
+
+
 def test_near_copies_are_one_component(spark):
     base = made_up(5, 200).split()
     edited = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(20, 60, 10)]
