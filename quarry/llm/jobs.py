@@ -11,13 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.centroids import cluster_vectors
 from quarry.llm.language_id import fit_filters, identify_language
+from quarry.llm.manifest import build_manifest, prove, row_digest
 from quarry.llm.ngram_join import join_similar
 from quarry.llm.packing import pack_documents
 from quarry.llm.passage_dedup import repeated_passages
 from quarry.llm.quality_rules import apply_rules
+from quarry.llm.related_packing import pack_related
 from quarry.llm.secret_scan import scan_secrets
 from quarry.llm.source_mix import mix_sources
+from quarry.llm.text import lower_ascii
 from quarry.llm.url_filter import judge_urls
 from quarry.llm.vector_search import nearest_vectors
 from quarry.llm.warc import read_archives, write_archives
@@ -137,3 +141,44 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A proof that every document belongs to the dataset, and whether it still holds after a change.
+
+    A third of the documents claim to be their own text in lower case; those that this changes fail.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(changed, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "lang", row_digest(*others, F.col("text")).alias("leaf"), row_digest(*others, text).alias("claimed"))
+    manifest = build_manifest(rows, "lang", "doc_id", "leaf")
+    return prove(manifest, "claimed").select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        F.lit(manifest.root).alias("root"),
+        F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.lit(manifest.root)).alias("verified"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, out of 40, and how far it lies from its centroid."""
+    assigned, clusters = cluster_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    own = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(clusters.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # A row per cluster.
+    return assigned.join(F.broadcast(own), "cluster").select("vec_id", *[c for c in (assigned.columns + own.columns[1:]) if c != "vec_id"])
+
+
+def pack_related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in sequences that hold related documents."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return pack_related(read_table(spark, root, "documents"), file, keep_ids=False)
