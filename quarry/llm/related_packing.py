@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.functions.scoring import DEFAULT_B, DEFAULT_K1
-from quarry.llm.arrays import ranges
-from quarry.llm.packing import token_pieces
+from quarry.llm.arrays import byte_slices, ranges
+from quarry.llm.packing import WordEncoder
 from quarry.llm.shingles import mix
 from quarry.llm.text import stored
 
 #: Neighbours that are ranked at a time; further ones are ranked when these don't fill the sequence.
 RANKED = 64
+NO_TOPIC = (1 << 63) - 1
 
 
 class TermIndex:
@@ -87,22 +90,39 @@ def sequence_bounds(tokens: int, limit: int) -> np.ndarray:
     return np.concatenate([np.arange(0, tokens - rest, limit), tokens - rest + np.cumsum([0, *parts])])
 
 
-def _with_topic(pieces: DataFrame, key: str) -> DataFrame:
-    """Adds ``topic``: the document's token of smallest hash. The more two documents share, the likelier it is the same."""
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(spec)
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def id_bytes(size: int) -> str:
+    """How ids below ``size`` are stored: little-endian, in two bytes if they fit."""
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def document_tokens(docs: DataFrame, spec: str, key: str, text: str, end_id: int, size: int) -> DataFrame:
+    """``(key, doc_tokens, topic, ids)``: each document's token ids, below ``size``, and ``end_id``, as bytes.
+
+    ``topic`` is the smallest hash of its tokens: the more tokens two documents share, the likelier
+    it is the same. Documents without tokens share one.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(spec)
+        hashes = (mix(np.arange(1, size + 1, dtype=np.uint64)) >> np.uint64(1)).astype(np.int64)
         for batch in batches:
-            lists = batch.column(2)
-            ids, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            hashed = mix(ids.astype(np.uint64) + np.uint64(1)) >> np.uint64(1)
-            # The last token only ends the document; it stands for documents without others.
-            hashed[ends[1:] - 1] = np.iinfo(np.int64).max
-            low = np.minimum.reduceat(hashed, ends[:-1]) if len(ids) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(low.astype(np.int64))], ["key", "doc_tokens", "ids", "topic"])
+            for first, last, data, ends in byte_slices(batch.column(1)):
+                raw = data.tobytes()
+                found = encoder.encode([raw[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)])
+                topics = [int(hashes[ids].min(initial=NO_TOPIC)) for ids in found]
+                rows = [np.append(ids, np.uint32(end_id)).astype(id_bytes(size)).tobytes() for ids in found]
+                columns = [[len(ids) + 1 for ids in found], topics]
+                columns = [batch.column(0).slice(first, last - first), *[pa.array(c, pa.int64()) for c in columns]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(rows, pa.binary())], ["key", "doc_tokens", "topic", "ids"])
 
-    rows = pieces.select(F.col(key).alias("key"), F.col("length").alias("doc_tokens"), "ids")
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(name, f"key {kind}, doc_tokens long, ids array<int>, topic long")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    return rows.mapInArrow(encode, f"key {rows.schema['key'].dataType.simpleString()}, doc_tokens long, topic long, ids binary")
 
 
 def pack_related(
@@ -125,7 +145,10 @@ def pack_related(
     A shard has about ``shard_tokens`` tokens, which bounds the memory of a task; it grows beyond them
     only by the last document.
     """
-    tokens = stored(_with_topic(token_pieces(docs, tokenizer_file, key, text, end_id, 1 << 40, True), key), "document-tokens")
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = f.read()
+    size = max(end_id + 1, Tokenizer.from_str(spec).get_vocab_size())
+    tokens = stored(document_tokens(docs, spec, key, text, end_id, size), "document-tokens")
     # One row per token of the vocabulary at most.
     topics = tokens.groupBy("topic").agg(F.sum("doc_tokens").alias("tokens")).orderBy("topic").collect()
     placed, shard, room = [], -1, 0
@@ -143,15 +166,13 @@ def pack_related(
     dealt = tokens.withColumn("row", row).join(homes, "topic").select(
         "key", "doc_tokens", "ids", "row", (F.col("first") + F.pmod("row", "parts")).alias("shard")
     )
-    kind = dealt.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = f"key {dealt.schema['key'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     schema += ", ids array<int>" * keep_ids
 
     def fill(table: pa.Table) -> pa.Table:
         table = table.sort_by("row").combine_chunks()
-        lists = table.column("ids").combine_chunks()
-        ids, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-        ends = ends - ends[0]
+        ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), id_bytes(size))
+        ends = np.cumsum(np.append(0, table.column("doc_tokens").to_numpy()))
         inner = np.ones(len(ids), bool)
         inner[ends[1:] - 1] = False
         order = related_order(ids[inner], ends - np.arange(len(ends)), limit)
