@@ -5,6 +5,7 @@ from quarry.functions.text import (
     analyze,
     clean_text,
     remove_stop_words,
+    token_counts,
     tokenize,
 )
 from quarry.functions.scoring import (
@@ -19,6 +20,7 @@ __all__ = [
     "analyze",
     "clean_text",
     "remove_stop_words",
+    "token_counts",
     "tokenize",
     "idf_additive",
     "idf_okapi",

@@ -93,3 +93,26 @@ def remove_stop_words(c: Column | str, stop_words: tuple[str, ...] = ENGLISH_STO
 def analyze(c: Column | str) -> Column:
     """The whole analyzer: clean, tokenize, remove stop words. Null content gives ``[]``."""
     return remove_stop_words(tokenize(clean_text(c)))
+
+
+def token_counts(c: Column | str) -> Column:
+    """``array<struct<term, tf>>``: each distinct token of a list with its number of occurrences.
+
+    The list is sorted and equal neighbours are counted, so long texts take hardly more than linear
+    time, and counting needs no shuffle.
+    """
+
+    def runs(words: Column) -> Column:
+        placed = F.transform(words, lambda w, i: F.struct(w.alias("term"), i.alias("at")))
+        first = F.filter(placed, lambda e: ~e["term"].eqNullSafe(F.get(words, e["at"] - 1)) | (e["at"] == 0))
+        return let(
+            first,
+            lambda starts: F.transform(
+                starts,
+                lambda e, i: F.struct(
+                    e["term"].alias("term"), (F.coalesce(F.get(starts, i + 1)["at"], F.size(words)) - e["at"]).alias("tf")
+                ),
+            ),
+        )
+
+    return let(F.sort_array(_col(c)), runs)

@@ -6,7 +6,7 @@ answered once: a popular query costs the same as a rare one.
 
 Plan:
 
-1. Postings ``(corpus, term, _rid, id, tf, doc_len)``, ``df`` per (corpus, term), rows per id
+1. Postings ``(corpus, term, id, tf, doc_len)``, ``df`` per (corpus, term), rows per id
    and ``N``/``avg`` per corpus are built once from the token tables and stored; postings are
    sorted by term, so only the row groups of query terms are read.
 2. Query terms look up their ``df`` and the corpus statistics: small joins.
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scoring import DEFAULT_B, DEFAULT_K1, round_score
-from quarry.functions.text import analyze
+from quarry.functions.text import analyze, token_counts
 from quarry.operators.analysis import term_counts
 from quarry.sources import storage
 
@@ -78,7 +78,7 @@ def distinct_queries(normalized: DataFrame, extra_key: tuple[str, ...] = ()) ->
 class SearchIndex:
     """The tables queries are answered from, one set per corpus.
 
-    ``postings``  (corpus, term, _rid, id, tf, doc_len, n_rows)  one row per distinct token
+    ``postings``  (corpus, term, id, tf, doc_len, n_rows)  one row per distinct token
                   of a corpus row; ``n_rows`` counts the rows of its id (repeated ids all score)
     ``vocab``     (corpus, term, df)                rows holding the term
     ``ids``       (corpus, id, n_rows)              rows per id
@@ -95,7 +95,7 @@ class SearchIndex:
     fill_depth: int
 
 
-POSTINGS_SCHEMA = "corpus string, term string, _rid bigint, id bigint, tf int, doc_len int, n_rows bigint"
+POSTINGS_SCHEMA = "corpus string, term string, id bigint, tf int, doc_len int, n_rows bigint"
 VOCAB_SCHEMA = "corpus string, term string, df bigint"
 IDS_SCHEMA = "corpus string, id bigint, n_rows bigint"
 STATS_SCHEMA = "corpus string, n_rows bigint, avg_len double"
@@ -104,16 +104,13 @@ STORED_FILL_DEPTH = 2000
 
 
 def corpus_postings(corpus_tokens: DataFrame) -> DataFrame:
-    """``(corpus, term, _rid, id, tf, doc_len)``: one posting per distinct token of each row."""
-    keyed = corpus_tokens.select(
-        "corpus", F.monotonically_increasing_id().alias("_rid"), "id",
-        F.size("words_clean").cast("int").alias("doc_len"), "words_clean",
+    """``(corpus, term, id, tf, doc_len)``: one posting per distinct token of each row."""
+    counted = corpus_tokens.select(
+        "corpus", "id", F.size("words_clean").cast("int").alias("doc_len"), token_counts("words_clean").alias("counts")
     )
-    exploded = keyed.select("corpus", "_rid", "id", "doc_len", F.explode("words_clean").alias("term"))
-    grouped = exploded.groupBy("corpus", "_rid", "term").agg(
-        F.first("id").alias("id"), F.first("doc_len").alias("doc_len"), F.count(F.lit(1)).cast("int").alias("tf")
-    )
-    return grouped.select("corpus", "term", "_rid", "id", "tf", "doc_len")
+    # The outer form: Spark would compute the counts twice to leave out empty lists beforehand.
+    postings = counted.select("corpus", "id", "doc_len", F.inline_outer("counts")).where(F.col("term").isNotNull())
+    return postings.select("corpus", "term", "id", "tf", "doc_len")
 
 
 def corpus_statistics(corpus_tokens: DataFrame) -> DataFrame:
@@ -147,7 +144,7 @@ def _with_id_rows(postings: DataFrame, ids: DataFrame) -> DataFrame:
     # Null ids are one id too, so the join must match them.
     counted = ids.select(F.col("corpus").alias("_corpus"), F.col("id").alias("_id"), "n_rows")
     same = (F.col("corpus") == F.col("_corpus")) & F.col("id").eqNullSafe(F.col("_id"))
-    return postings.join(counted, same).select("corpus", "term", "_rid", "id", "tf", "doc_len", "n_rows")
+    return postings.join(counted, same).select("corpus", "term", "id", "tf", "doc_len", "n_rows")
 
 
 def index_from_tokens(corpus_tokens: DataFrame, fill_depth: int = 0) -> SearchIndex:
@@ -169,9 +166,9 @@ def write_search_index(corpus_tokens: DataFrame, base: str, fill_depth: int = ST
     id_counts(corpus_tokens).write.mode("overwrite").parquet(f"{base}/ids")
     ids = spark.read.schema(IDS_SCHEMA).parquet(f"{base}/ids")
     postings = _with_id_rows(corpus_postings(corpus_tokens), ids)
-    postings.repartitionByRange(n, "corpus", "term").sortWithinPartitions("corpus", "term").write.mode(
-        "overwrite"
-    ).parquet(f"{base}/postings")
+    # Ranges end inside a frequent term too, so its postings are no single task's work.
+    order = ("corpus", "term", "id")
+    postings.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{base}/postings")
     stored = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{base}/postings")
     vocab = stored.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("df"))
     vocab.repartitionByRange(n, "corpus", "term").sortWithinPartitions("corpus", "term").write.mode(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import analysis, feedback, ranking, stats, vocabulary
+from quarry.operators import analysis, blocks, feedback, ranking, stats, vocabulary
 from quarry.plans import sql_fragments as S
 from quarry.sources import storage
 from quarry.sources.tables import read_documents
@@ -117,6 +117,16 @@ def top_k_scores(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k:
     return ranking.search(_tokens(spark, root), terms, k=k, ids_unique=True)
 
 
+def search_postings_latency(
+    spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Store the documents' block index, then answer one query from it alone; equal to ``top_k_scores``."""
+    base = out_dir or storage.fresh_dir(spark, "block_index")
+    storage.write_table(_tokens(spark, root), f"{base}/tokens")
+    blocks.write_block_index(storage.read_stored(spark, f"{base}/tokens", storage.TOKENS_SCHEMA), base)
+    return blocks.search_blocks(blocks.read_block_index(spark, base), analysis.query_terms(spark, query), k)
+
+
 def flagship_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best additive scores for the fixed query 'Tion, the thanedble oution!'."""
     return top_k_scores(spark, root, DEFAULT_QUERY, 10)
@@ -165,6 +175,7 @@ SELECT id, term, tf, sat::DOUBLE AS sat, (qtf * (idf_add + sat))::DOUBLE AS addi
   (qtf * idf_ok * sat)::DOUBLE AS okapi FROM scored"""
 DOCUMENT_SCORES_SQL = f"{S.id_scores_sql(DEFAULT_QUERY)}\nSELECT id, score FROM id_scores"
 TOP_K_SCORES_SQL = S.top_k_sql(DEFAULT_QUERY, 10)
+SEARCH_POSTINGS_LATENCY_SQL = TOP_K_SCORES_SQL
 FLAGSHIP_SEARCH_SQL = TOP_K_SCORES_SQL
 SEARCH_OKAPI_SQL = S.top_k_sql(DEFAULT_QUERY, 10, "okapi")
 FETCH_DOCUMENTS_SQL = f"""WITH top AS ({S.top_k_sql(DEFAULT_QUERY, 10)})
