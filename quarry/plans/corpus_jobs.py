@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import analysis, blocks, feedback, ranking, stats, vocabulary
+from quarry.operators import analysis, blocks, feedback, ranking, related, stats, vocabulary
 from quarry.plans import sql_fragments as S
 from quarry.sources import storage
 from quarry.sources.tables import read_documents
@@ -127,6 +127,13 @@ def search_postings_latency(
     return blocks.search_blocks(blocks.read_block_index(spark, base), analysis.query_terms(spark, query), k)
 
 
+def related_documents(spark: SparkSession, root: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For every document, the ``k`` others most like it: "see also" lists."""
+    base = out_dir or storage.fresh_dir(spark, "related")
+    storage.write_table(_tokens(spark, root), f"{base}/tokens")
+    return related.related_documents(storage.read_stored(spark, f"{base}/tokens", storage.TOKENS_SCHEMA), base, k)
+
+
 def flagship_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best additive scores for the fixed query 'Tion, the thanedble oution!'."""
     return top_k_scores(spark, root, DEFAULT_QUERY, 10)
