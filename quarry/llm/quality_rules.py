@@ -17,6 +17,8 @@ WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 #: Words in a line that is boilerplate by the number of its documents alone.
 LONG_LINE = 3
+#: Bits that mark the texts with frequent lines. Others that fall on the same bit are joined for nothing.
+MARKS = 1 << 26
 
 
 def repeated_window_words(words: Column, k: int = WINDOW) -> Column:
@@ -109,6 +111,13 @@ def frequent_lines(docs: DataFrame, host: str, text: str, min_docs: int, max_sha
     return stored(found.groupBy("doc").agg(F.collect_set("line").alias("lines")), "frequent-lines-of-texts")
 
 
+def marked_codes(codes: DataFrame) -> DataFrame:
+    """``(bucket, bits)``: one bit of ``MARKS`` for each code of the column ``doc``, at most 8 MB whatever the input."""
+    place = F.pmod("doc", F.lit(MARKS)) + 1
+    places = codes.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    return places.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+
+
 def apply_rules(
     docs: DataFrame,
     host: str = "source",
@@ -148,8 +157,18 @@ def apply_rules(
         )
 
     none = F.array().cast("array<bigint>")
-    joined = docs.join(listed, F.xxhash64(F.col(host), full) == F.col("_frequent.doc"), "left")
-    rows = joined.withColumn(
+    # The text's code stands in the column of the result until that replaces it.
+    coded = docs.withColumn("quality", F.xxhash64(F.col(host), full))
+    marks = F.broadcast(marked_codes(listed.select("_frequent.doc")).select(F.struct("bucket", "bits").alias("_marks")))
+    place = F.pmod("quality", F.lit(MARKS)) + 1
+    tested = coded.join(marks, F.bitmap_bucket_number(place) == F.col("_marks.bucket"), "left")
+    byte = F.substring(F.col("_marks.bits"), (F.bitmap_bit_position(place) / 8).cast("int") + 1, F.lit(1))
+    bit = F.call_function("shiftleft", F.lit(1), (F.bitmap_bit_position(place) % 8).cast("int"))
+    hit = F.coalesce(F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit) != 0, F.lit(False))
+    # Only texts that may hold such lines are joined; always by a shuffle, so that the plan is one at every size.
+    some = tested.filter(hit).drop("_marks").join(listed.hint("merge"), F.col("quality") == F.col("_frequent.doc"), "left")
+    rest = tested.filter(~hit).drop("_marks").withColumn("_frequent", F.lit(None).cast(listed.schema["_frequent"].dataType))
+    rows = some.union(rest).withColumn(
         "quality",
         let(F.coalesce(F.col("_frequent.lines"), none), lambda f: let(split_words(full), lambda w: measures(w, f))),
     ).drop("_frequent")
