@@ -33,17 +33,23 @@ class TermIndex:
 
     def __init__(self, ids: np.ndarray, ends: np.ndarray) -> None:
         self.n, lengths = len(ends) - 1, np.diff(ends)
+        number = np.min_scalar_type(self.n)  # small numbers sort much faster
         of = np.repeat(np.arange(self.n), lengths)
-        pairs, tf = np.unique(ids.astype(np.int64) * self.n + of, return_counts=True)
-        term, self.doc = np.divmod(pairs, self.n)
-        self.first = np.flatnonzero(np.append(True, term[1:] != term[:-1])) if len(term) else np.zeros(0, np.int64)
-        self.df = np.diff(np.append(self.first, len(term)))
-        number = np.repeat(np.arange(len(self.first)), self.df)
-        idf = np.log1p((self.n - self.df + 0.5) / (self.df + 0.5))
+        pairs = ids.astype(np.int64) * self.n + of
+        pairs, tf = np.unique(pairs.astype(np.min_scalar_type(int(pairs.max(initial=0)))), return_counts=True)
+        term, self.doc = np.divmod(pairs.astype(np.int64), self.n)
+        first = np.flatnonzero(np.append(True, term[1:] != term[:-1])) if len(term) else np.zeros(0, np.int64)
+        df = np.diff(np.append(first, len(term)))
+        idf = np.log((self.n - df + 0.5) / (df + 0.5))
         norm = DEFAULT_K1 * (1 - DEFAULT_B + DEFAULT_B * lengths / max(lengths.mean(), 1))
-        self.weight = idf[number] * tf * (DEFAULT_K1 + 1) / (tf + norm[self.doc])
-        order = np.argsort(self.doc, kind="stable")
-        self.terms, self.bounds = number[order], np.searchsorted(self.doc[order], np.arange(self.n + 1))
+        self.weight = np.repeat(idf, df) * tf * (DEFAULT_K1 + 1) / (tf + norm[self.doc])
+        # Terms of half the documents or more tell nothing, and those of one lead to no other.
+        telling = (idf > 0) & (df > 1)
+        self.first, self.df = first[telling], df[telling]
+        held = np.repeat(telling, df)
+        order = np.argsort(self.doc[held].astype(number), kind="stable")
+        self.terms = np.repeat(np.arange(len(self.df)), self.df)[order]
+        self.bounds = np.cumsum(np.append(0, np.bincount(self.doc[held], minlength=self.n)))
 
     def scores(self, doc: int) -> np.ndarray:
         own = self.terms[self.bounds[doc] : self.bounds[doc + 1]]
