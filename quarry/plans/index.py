@@ -12,15 +12,14 @@ An index lives under one folder of its own::
 
 Builds overwrite their own folder through Spark's commit protocol and are deterministic, so
 a build that is stopped and started again leaves the same tables, with nothing lost or doubled.
-Dumps are parsed once per build: the parsed files are cached for the build's three writes and
-released afterwards (a lost cached block is recomputed from the dumps).
+Dumps are parsed once per build, into a table in the session's work folder that the build's other
+tables are made from.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +106,17 @@ def write_search_tables(tokens: DataFrame, paths: IndexPaths) -> None:
     _mark_searchable(tokens.sparkSession, paths, True)
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    path = storage.fresh_dir(files.sparkSession, "parsed_dumps")
+    storage.write_table(files, path)
+    return files.sparkSession.read.schema(files.schema).parquet(path)
+
+
+def _bad_files(parsed: DataFrame, source: str) -> DataFrame:
+    bad = parsed.where(F.col("reason").isNotNull())
+    return bad.select(F.lit(source).alias("source"), F.col("file_id").cast("long"), "path", "reason")
+
+
 def build_index(
     files: DataFrame,
     index_root: str,
@@ -122,29 +132,15 @@ def build_index(
     that will be searched, off for one that is only merged or exported.
     """
     paths = IndexPaths(index_root, fmt)
-    parsed = dumps.parse_json_dumps(dumps.in_folder(files, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pages = dumps.unnest_json(parsed, layout)
-        bad = parsed.where(F.col("reason").isNotNull()).select(
-            F.lit("json").alias("source"), F.col("file_id").cast("long"), "path", "reason"
-        )
-        return write_index(pages, bad, paths, num_partitions, search_tables)
-    finally:
-        parsed.unpersist()
+    parsed = _parsed(dumps.parse_json_dumps(dumps.in_folder(files, folder)))
+    return write_index(dumps.unnest_json(parsed, layout), _bad_files(parsed, "json"), paths, num_partitions, search_tables)
 
 
 def build_xml_index(files: DataFrame, index_root: str, fmt: str = "parquet", num_partitions: int | None = None) -> DataFrame:
     """Build the index of XML dumps, one document per page element."""
     paths = IndexPaths(index_root, fmt)
-    parsed = dumps.parse_xml_dumps(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pages = dumps.xml_pages_of(parsed)
-        bad = parsed.where(F.col("reason").isNotNull()).select(
-            F.lit("xml").alias("source"), F.col("file_id").cast("long"), "path", "reason"
-        )
-        return write_index(pages, bad, paths, num_partitions)
-    finally:
-        parsed.unpersist()
+    parsed = _parsed(dumps.parse_xml_dumps(files))
+    return write_index(dumps.xml_pages_of(parsed), _bad_files(parsed, "xml"), paths, num_partitions)
 
 
 def load_index(spark: SparkSession, index_root: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:

@@ -16,9 +16,9 @@ JSON reasons, first match wins:
                       null and not an array of objects
 * ``bad_page``        some page id is present, not null and not an integer
 
-Good files are parsed once with the full schema. Only a file whose full parse fails is parsed
-again, with looser schemas, to find its reason; ``CASE WHEN`` evaluates these lazily, so the
-extra parses cost nothing for good files.
+Good files are parsed once, with the full schema, as the only item of a list, so that text after the
+object shows. Only a file whose full parse fails is parsed again, with looser schemas, to find its
+reason; ``CASE WHEN`` evaluates these lazily, so the extra parses cost nothing for good files.
 """
 
 from __future__ import annotations
@@ -53,12 +53,11 @@ def page_type() -> T.StructType:
 
 
 def dump_schema() -> T.StructType:
-    """The declared schema of a JSON dump of either layout, plus the corrupt-record column.
+    """The declared schema of a JSON dump of either layout.
 
     One parse serves both layouts; the reader then picks the text field of its layout.
     """
-    mw = T.StructType([T.StructField("page", T.ArrayType(page_type()))])
-    return _with_corrupt([T.StructField("mediawiki", mw)])
+    return T.StructType([T.StructField("mediawiki", T.StructType([T.StructField("page", T.ArrayType(page_type()))]))])
 
 
 def _mw(page_type_: T.DataType) -> T.StructType:
@@ -141,13 +140,19 @@ def _loose_pages(body: Column) -> Column:
 
 def parse_json_dumps(files: DataFrame) -> DataFrame:
     """``(file_id, path, reason, pages)``: one row per file; ``pages`` is null for bad files."""
-    parsed = files.select("file_id", "path", "body", F.from_json("body", dump_schema(), _OPTS).alias("_j"))
-    whole_pages = ~F.coalesce(F.exists("_j.mediawiki.page", lambda p: p.isNull()), F.lit(False))
-    ok = F.col(f"_j.{CORRUPT}").isNull() & whole_pages & _one_object(F.col("body"))
+    # Spark's reader stops after the first complete value, so a surplus bracket hides the field at the end.
+    listed = _with_corrupt([T.StructField("d", T.ArrayType(dump_schema())), T.StructField("end", T.IntegerType())])
+    whole = F.concat(F.lit('{"d":['), F.col("body"), F.lit('],"end":1}'))
+    parsed = files.select("file_id", "path", "body", F.from_json(whole, listed, _OPTS).alias("_j"))
+    found = F.get("_j.d", F.lit(0))["mediawiki"]["page"]
+    whole_pages = ~F.coalesce(F.exists(found, lambda p: p.isNull()), F.lit(False))
+    alone = F.coalesce((F.size("_j.d") == 1) & (F.col("_j.end") == 1), F.lit(False))
+    object_ = F.ltrim("body", F.lit(_JSON_SPACE)).startswith("{")
+    ok = F.col(f"_j.{CORRUPT}").isNull() & alone & object_ & whole_pages
     reason = F.when(ok, F.lit(None).cast("string")).otherwise(json_reason(F.col("body")))
     with_reason = parsed.select("file_id", "path", "body", "_j", reason.alias("reason"))
     pages = (
-        F.when(ok, F.col("_j.mediawiki.page"))
+        F.when(ok, found)
         .when(F.col("reason").isNull(), _loose_pages(F.col("body")))
     )
     return with_reason.select("file_id", "path", "reason", pages.alias("pages"))
@@ -219,15 +224,26 @@ _XML_OPTS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "ignore
 
 
 def _one_root(body: Column) -> Column:
-    """Whether nothing but white space, comments and instructions follows the root element."""
+    """Whether nothing but white space, comments and instructions follows the root element.
+
+    The root's name may recur inside it, so its tags are counted: they must balance at the last one only.
+    """
     plain = F.regexp_replace(body, r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>", "")
 
     def closed(text: Column) -> Column:
-        root = F.regexp_extract(text, r"<([^!?/\s>]+)", 1)
-        end = F.concat(F.lit("</"), root)
-        after = F.substring(text, F.instr(text, end) + F.length(end), F.length(text))
+        name = F.concat(F.lit(r"\Q"), F.regexp_extract(text, r"<([^!?/\s>]+)", 1), F.lit(r"\E"))
+        tags = F.regexp_extract_all(text, F.concat(F.lit("</?"), name, F.lit(r"""(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>""")), F.lit(0))
+        steps = F.transform(tags, lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1))
+        start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+
+        def step(state: Column, change: Column) -> Column:
+            depth = state["depth"] + change
+            return F.struct(depth.alias("depth"), (state["roots"] + F.when(depth == 0, 1).otherwise(0)).alias("roots"))
+
+        end = F.aggregate(steps, start, step)
+        last = F.regexp_like(F.substring_index(text, "<", -1), F.concat(F.lit("^/"), name, F.lit(r"\s*>\s*$")))
         empty = F.regexp_like(text, F.lit(r"^\s*(<![^>]*>\s*)?<[^>]*/>\s*$"))
-        return empty | ((F.instr(text, end) > 0) & F.regexp_like(after, F.lit(r"^\s*>\s*$")))
+        return empty | (last & (end["depth"] == 0) & (end["roots"] == 1))
 
     return F.coalesce(let(plain, closed), F.lit(False))
 

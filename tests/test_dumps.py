@@ -5,15 +5,14 @@ from quarry.plans import index as I
 from quarry.sources import dumps as D
 
 # Made-up dump bodies for the tests, in the layouts the readers accept.
-SAMPLE = {
-    "mediawiki": {
-        "page": [
-            {"id": 31, "title": "Harbour", "revision": {"text": {"content": "a quay by the river"}}},
-            {"id": 12, "title": "Mill", "revision": {"text": {"content": "a quay by the river"}}},
-        ],
-        "version": 0.1,
-    }
-}
+
+
+def page(i, title, text):
+    return {"id": i, "title": title, "revision": {"text": {"content": text}}}
+
+
+# Made up: one id twice with different texts, and a page without text.
+SAMPLE = {"mediawiki": {"page": [page(4, "Harbour", "Boats at the quay"), page(6, "Mill", None), page(4, "Walls", "Stone quay, quay steps")]}}
 LEGACY = {"mediawiki": {"page": [{"id": 7, "title": "Old", "revision": {"text": {"__text": "old text", "content": "x"}}}]}}
 
 
@@ -26,8 +25,9 @@ def test_sample_dump_flattens(spark):
     files = files_df(spark, [("input/a", json.dumps(SAMPLE, indent=2))])
     pages = [tuple(r) for r in D.json_pages(files, "input").orderBy("pos").collect()]
     assert pages == [
-        (1, 0, 31, "Harbour", "a quay by the river"),
-        (1, 1, 12, "Mill", "a quay by the river"),
+        (1, 0, 4, "Harbour", "Boats at the quay"),
+        (1, 1, 6, "Mill", None),
+        (1, 2, 4, "Walls", "Stone quay, quay steps"),
     ]
 
 
@@ -64,7 +64,7 @@ def test_reasons_and_good_edge_files(spark):
     pages = {r["id"]: (r["title"], r["content"]) for r in D.json_pages(files, "input").collect()}
     assert pages[3] == ("t", None)
     assert pages[9] == ("été", "café")
-    assert set(pages) == {31, 12, 3, 9}
+    assert set(pages) == {4, 6, 3, 9}
 
 
 def test_legacy_layout_reads_old_text_field(spark):
@@ -98,7 +98,7 @@ def test_dump_folder_on_disk(spark, tmp_root):
         f.write(json.dumps(SAMPLE)[:30])
     files = D.read_dump_folder(spark, folder)
     assert files.count() == 2
-    assert D.json_pages(files).count() == 2
+    assert D.json_pages(files).count() == 3
     assert D.json_quarantine(files).count() == 1
 
 
@@ -108,15 +108,18 @@ def test_build_search_stored_json_and_parquet(spark, tmp_root):
     for fmt in ("parquet", "json"):
         root = os.path.join(tmp_root, fmt)
         tokens = I.build_index(files, root, "input", fmt=fmt)
-        assert sorted(tuple(r) for r in tokens.collect()) == [(12, ["quay", "river"]), (31, ["quay", "river"])]
+        assert sorted(tuple(r) for r in tokens.collect()) == [
+            (4, ["boats", "quay"]), (4, ["stone", "quay", "quay", "steps"]), (6, [])
+        ]
         q = [r.asDict() for r in spark.read.schema(D.QUARANTINE_SCHEMA).format(fmt).load(f"{root}/quarantine").collect()]
         assert q == [{"source": "json", "file_id": 2, "path": "input/b", "reason": "not_json"}]
         top = [tuple(r) for r in I.search_stored_index(spark, root, "quay", fmt=fmt).collect()]
-        assert top == [(1, 12, 1.0), (2, 31, 1.0)]
+        # ln(4/3) for each row, and 1 + 5/4.625 for the two that match.
+        assert top == [(1, 4, 2.656445), (2, 6, 0.287682)]
         scores = open([os.path.join(f"{root}/scores", n) for n in os.listdir(f"{root}/scores") if n.endswith(".json")][0]).read()
-        assert [json.loads(x) for x in scores.splitlines()] == [{"id": 12, "score": 1.0}, {"id": 31, "score": 1.0}]
-        none = [tuple(r) for r in I.search_stored_index(spark, root, "Victorian era", fmt=fmt).collect()]
-        assert none == [(1, 12, 0.0), (2, 31, 0.0)]
+        assert [json.loads(x) for x in scores.splitlines()] == [{"id": 4, "score": 2.656445}, {"id": 6, "score": 0.287682}]
+        none = [tuple(r) for r in I.search_stored_index(spark, root, "lantern", fmt=fmt).collect()]
+        assert none == [(1, 4, 0.0), (2, 6, 0.0)]
 
 
 def test_missing_index_fails(spark, tmp_root):
@@ -163,10 +166,13 @@ def test_xml_needs_one_root_and_keeps_odd_ids(spark):
     page = "<page><title>t</title><id>{}</id><revision><text>x</text></revision></page>"
     root = "<mediawiki>" + page + "</mediawiki>"
     bodies = [root.format(1), root.format("abc"), root.format(2) + " tail", root.format(3) + "<more/>", root.format(4) + root.format(5),
-              root.format(6) + "\n<!-- end -->\n"]
+              root.format(6) + "\n<!-- end -->\n",
+              # The root's name again inside, and at the start of another one.
+              root.format(7).replace("<page>", "<mediawiki-info a='>'/><mediawiki/><page><mediawiki>i</mediawiki>"),
+              "<!DOCTYPE mediawiki>\n" + root.format(8)]
     files = files_df(spark, [(f"xml/{i}", b) for i, b in enumerate(bodies)])
     assert {r["path"] for r in D.xml_quarantine(files).collect()} == {"xml/2", "xml/3", "xml/4"}
-    assert sorted((r["file_id"], r["id"]) for r in D.xml_pages(files).collect()) == [(1, 1), (2, None), (6, 6)]
+    assert sorted((r["file_id"], r["id"]) for r in D.xml_pages(files).collect()) == [(1, 1), (2, None), (6, 6), (7, 7), (8, 8)]
 
 
 def test_a_rebuild_without_search_tables_forgets_the_old_ones(spark, tmp_root):

@@ -1,12 +1,15 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import analysis, ranking, stats
 
-F2 = [
-    (1, "hi heard spark think spark beautiful".split()),
-    (2, "java java spark spark nosql sql".split()),
-    (3, "logistic regression models neat spark".split()),
+# Made up: each row has a word of its own, and all share one. The mean length is 3.
+TREES = [
+    (1, ["amber", "amber", "oak"]),
+    (2, ["oak", "birch"]),
+    (3, ["oak", "cedar", "cedar", "cedar"]),
 ]
 F4 = [
     (1, ["common", "common", "common"]),
@@ -17,8 +20,8 @@ F4 = [
 
 
 @pytest.fixture()
-def f2(spark):
-    return spark.createDataFrame(F2, "id long, words_clean array<string>")
+def trees(spark):
+    return spark.createDataFrame(TREES, "id long, words_clean array<string>")
 
 
 def scores(spark, tokens, query, mode="additive", ids_unique=False):
@@ -29,24 +32,24 @@ def scores(spark, tokens, query, mode="additive", ids_unique=False):
 @pytest.mark.parametrize(
     "query, additive, okapi",
     [
-        ("spark java wow", [3.927790, 5.329852, 3.581629], [0, 0.971835, 0]),
-        ("java", [0.693147, 2.095209, 0.693147], [0, 0.971835, 0]),
-        ("java wow", [1.252763, 2.654825, 1.252763], [0, 0.971835, 0]),
-        ("java java", [1.694596, 4.498719, 1.694596], [0, 1.943670, 0]),
-        ("wow", [0, 0, 0], [0, 0, 0]),
-        ("spark", [1.402062, 1.402062, 1.055901], [0, 0, 0]),
+        ("amber oak zinc", [4.9543, 3.702199, 3.395294], [0.99021, 0.0, 0.0]),
+        ("cedar", [0.693147, 0.693147, 2.231609], [0.0, 0.0, 1.06638]),
+        ("cedar zinc", [1.252763, 1.252763, 2.791225], [0.0, 0.0, 1.06638]),
+        ("cedar cedar", [1.694596, 1.694596, 4.771519], [0.0, 0.0, 2.132761]),
+        ("zinc", [0, 0, 0], [0.0, 0.0, 0.0]),
+        ("oak", [1.0, 1.176471, 0.869565], [0.0, 0.0, 0.0]),
     ],
 )
-def test_three_token_arrays(spark, f2, query, additive, okapi):
-    a = scores(spark, f2, query)
-    o = scores(spark, f2, query, "okapi")
+def test_three_token_arrays(spark, trees, query, additive, okapi):
+    a = scores(spark, trees, query)
+    o = scores(spark, trees, query, "okapi")
     assert [a[i] for i in (1, 2, 3)] == pytest.approx(additive, abs=1e-6)
     assert [o[i] for i in (1, 2, 3)] == pytest.approx(okapi, abs=1e-6)
 
 
-def test_query_idf_of_java_is_ln2(spark, f2):
-    idf = {r["term"]: r["idf_additive"] for r in stats.query_idf(f2, [("java", 1)]).collect()}
-    assert idf["java"] == pytest.approx(0.6931471805599453)
+def test_query_idf_of_one_row_in_three_is_ln2(spark, trees):
+    idf = {r["term"]: r["idf_additive"] for r in stats.query_idf(trees, [("cedar", 1)]).collect()}
+    assert idf["cedar"] == pytest.approx(math.log(2))
 
 
 def test_modes_disagree_on_common_rare(spark):
@@ -58,12 +61,12 @@ def test_modes_disagree_on_common_rare(spark):
     assert ok[0] == (1, 2, 0.916291) and ok[1] == (2, 1, 0.371906)
 
 
-def test_empty_query_and_empty_corpus_give_typed_empty_results(spark, f2):
+def test_empty_query_and_empty_corpus_give_typed_empty_results(spark, trees):
     for q in ["the of and", None]:
-        out = ranking.search(f2, analysis.query_terms(spark, q))
+        out = ranking.search(trees, analysis.query_terms(spark, q))
         assert out.count() == 0 and out.schema.simpleString() == "struct<rank:int,id:bigint,score:double>"
-    empty = f2.where(F.lit(False))
-    assert ranking.search(empty, [("java", 1)]).count() == 0
+    empty = trees.where(F.lit(False))
+    assert ranking.search(empty, [("cedar", 1)]).count() == 0
 
 
 def test_null_content_counts_in_n_and_big_ids_stay_apart(spark):
@@ -89,7 +92,7 @@ def test_repeated_ids_sum_and_are_all_fetched(spark):
 
 def test_all_empty_token_arrays_score_zero(spark):
     t = spark.createDataFrame([(1, []), (2, [])], "id long, words_clean array<string>")
-    assert set(scores(spark, t, "java").values()) == {0.0}
+    assert set(scores(spark, t, "cedar").values()) == {0.0}
 
 
 def test_top_k_prefix_word_order_and_partitions(spark, data_dir):
@@ -106,11 +109,11 @@ def test_top_k_prefix_word_order_and_partitions(spark, data_dir):
     assert t10[0] == (1, 37, 12.26357) and t10[5][1:] == (2, 11.37135) and t10[6][1:] == (120, 11.37135)
 
 
-def test_term_frequency_is_dense(spark, f2):
-    tf = stats.term_frequency(f2, [("spark", 1), ("wow", 1)])
+def test_term_frequency_is_dense(spark, trees):
+    tf = stats.term_frequency(trees, [("amber", 1), ("zinc", 1)])
     assert tf.count() == 6
     got = {(r["id"], r["term"]): (r["doc_len"], r["tf"]) for r in tf.collect()}
-    assert got[(1, "spark")] == (6, 2) and got[(3, "wow")] == (5, 0)
+    assert got[(1, "amber")] == (3, 2) and got[(3, "zinc")] == (4, 0)
 
 
 def test_relevance_feedback_settles_and_starts_from_plain_search(spark):
