@@ -70,3 +70,15 @@ def test_evaluation_ndcg(spark):
     assert got[1]["ndcg"] == pytest.approx(dcg / idcg)
     assert (got[1]["n_returned"], got[1]["n_relevant"]) == (3, 2)
     assert got[2]["ndcg"] is None and got[2]["n_returned"] == 0
+
+
+def test_a_search_loads_tuned_parameters(spark, data_dir, tmp_root):
+    from quarry.plans import request_jobs
+
+    root = f"{data_dir}/sf0.001"
+    spark.createDataFrame([(0.5, 0.25, 0.9)], request_jobs.PARAMETERS_SCHEMA).write.parquet(f"{tmp_root}/okapi_parameters")
+    got = request_jobs.batch_search(spark, root, f"{tmp_root}/a", tuned=tmp_root)
+    index = request_jobs.search_index(spark, f"{tmp_root}/a")
+    want = batch.batch_search(request_jobs.read_search_requests(spark, root), index, k1=0.5, b=0.25).collect()
+    assert sorted(got.collect()) == sorted(want)
+    assert sorted(want) != sorted(batch.batch_search(request_jobs.read_search_requests(spark, root), index).collect())
