@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import analyze
 from quarry.operators.analysis import analyze_corpus
 
 REVISION_COLUMNS = ("rev_id", "page_id", "action", "title", "content", "editor", "comment", "rev_ts", "ingest_ts")
@@ -97,9 +96,3 @@ def merge_tokens(tokens: DataFrame, revs: DataFrame) -> DataFrame:
     kept = tokens.join(latest.select(F.col("page_id").alias("id")), "id", "left_anti")
     changed = latest.where(F.col("action") != "delete").select(F.col("page_id").alias("id"), "content")
     return kept.select("id", "words_clean").unionByName(analyze_corpus(changed))
-
-
-def merged_index(docs: DataFrame, revs: DataFrame) -> DataFrame:
-    """``(id, title, content, words_clean)``: merged documents with their tokens."""
-    merged = merge_documents(docs, revs)
-    return merged.select("id", "title", "content", analyze("content").alias("words_clean"))
