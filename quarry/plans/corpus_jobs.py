@@ -10,7 +10,6 @@ operators with ``ids_unique=False``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import analysis, blocks, feedback, ranking, related, stats, vocabulary
 from quarry.plans import sql_fragments as S
