@@ -1,8 +1,9 @@
 """N-gram Jaccard join: documents whose sets of word n-grams are nearly equal.
 
 Two sets that are similar enough must share one of their few rarest n-grams, their prefixes.
-Documents with the same prefix and size are one group. Groups that share a prefix n-gram and are
-of similar size are candidates; they are expanded to their texts, which are compared exactly.
+Documents with the same prefix and size are one group. Pairs of groups that share a prefix n-gram
+are filtered by size and by the n-gram's place, then expanded to their texts. Pairs of texts that
+short sketches of the whole sets can't rule out are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrays import byte_slices
 from quarry.llm.shingles import shingle_codes, word_codes
-from quarry.llm.similarity import candidate_links, connected, verified_links
+from quarry.llm.similarity import connected, families, sketch, verified_links
 from quarry.llm.text import stored
 
 #: How often n-grams occur is kept in this many counters, shared by those with equal hash bits.
@@ -50,68 +51,75 @@ def ngram_counts(texts: DataFrame, k: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``(at, code, size, prefix)`` per row: the size of its set, and its rarest n-grams.
+    """``(at, code, size, prefix, sketch)`` per row: the size of its set, its rarest n-grams, and all in brief.
 
     The order, by frequency and then by code, is the same for all texts; how rare an n-gram
     really is only matters for speed, so the shared counters will do.
     """
-    counts = ngram_counts(texts, k)
-    # Eighths of a power of two: 8 bits for the frequency, 56 for the n-gram.
-    level = np.minimum(255, np.log2(counts + 1) * 8).astype(np.uint64) << np.uint64(55)
+    # A counter's rank takes the place of its number, the upper bits of an n-gram's code.
+    rank = np.zeros(1 << CELL_BITS, np.uint64)
+    rank[np.argsort(ngram_counts(texts, k), kind="stable")] = np.arange(1 << CELL_BITS, dtype=np.uint64)
+    rank <<= np.uint64(63 - CELL_BITS)
+    below = np.uint64((1 << (64 - CELL_BITS)) - 1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, ends in byte_slices(batch.column(2)):
                 codes, at = shingle_codes(*word_codes(data, ends), k)
-                order = (level[(codes >> np.uint64(64 - CELL_BITS)).astype(np.int64)] | codes >> np.uint64(9)).astype(np.int64)
-                sizes, rare = [], []
+                cell = (codes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+                order = (rank[cell] | (codes & below) >> np.uint64(1)).astype(np.int64)
+                sizes, rare, brief = [], [], []
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     own = np.unique(order[a:b])
                     sizes.append(len(own))
                     rare.append(own[: len(own) - -(-percent * len(own) // 100) + 1])
+                    brief.append(sketch(own))
                 lists = pa.ListArray.from_arrays(
                     np.cumsum([0, *map(len, rare)]).astype(np.int32), np.concatenate(rare) if rare else np.zeros(0, np.int64)
                 )
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(sizes, pa.int64()), lists], ["at", "code", "size", "prefix"]
-                )
+                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), lists, pa.array(brief, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["at", "code", "size", "prefix", "sketch"])
 
-    return texts.select("at", "code", "text").mapInArrow(sign, "at long, code long, size long, prefix array<long>")
+    form = "at long, code long, size long, prefix array<long>, sketch binary"
+    return texts.select("at", "code", "text").mapInArrow(sign, form)
 
 
 def join_similar(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """``(key, text_code, n_shingles, component_id)`` for every row of ``docs``.
+    """``(key, text_code, n_shingles, component_id, first_code)`` for every row of ``docs``.
 
     Texts are lower-cased (A-Z) and compared by their sets of ``words`` words in a row; a text
     with fewer is one n-gram. Two are linked if the sets' Jaccard similarity is at least
-    ``percent`` / 100. ``component_id`` is the smallest key that links reach, its own included.
-    Null and blank texts have an empty set and are linked with nothing. Equal texts are one node,
-    however many there are. Keys may repeat; a row without a key has its component's smallest, if
-    there is one.
+    ``percent`` / 100. ``component_id`` is the smallest key that links reach, its own included, and
+    ``first_code`` the ``text_code`` of one text with that key. Null and blank texts have an empty
+    set and are linked with nothing. Equal texts are one node, however many there are. Keys may
+    repeat; a row without a key has its component's smallest, if there is one. An empty table
+    gives an empty one.
     """
     full = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(F.col(key).cast("long").alias("at"), F.xxhash64(full).alias("code"), full.alias("text"))
-    signed = stored(
-        prefixes(texts, words, percent).withColumn("group", F.xxhash64("size", "prefix")), "ngram-prefixes"
-    )
-    full_sets = signed.filter("size > 0")
-    groups = full_sets.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("keys"))
-    near = connected(candidate_links(groups, percent)).select(F.col("node").alias("group"), "root")
-    classes = stored(
-        full_sets.groupBy("code", "group").agg(F.min("at").alias("at")).join(near, "group", "left"), "ngram-classes"
+    signed = stored(prefixes(texts, words, percent), "ngram-prefixes")
+    # One row per text; copies without a key count only if no other has one.
+    whole = signed.filter("size > 0").groupBy("code").agg(
+        F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("size", "prefix", "sketch")]
     )
-    members = classes.select(F.coalesce("root", "group").alias("family"), "code", "at").filter("at is not null")
-    linked = stored(connected(verified_links(texts, members, words, percent)), "ngram-components")
-    roots = classes.select("code", "at").join(linked.withColumnRenamed("node", "code"), "code", "left")
+    whole = stored(whole.withColumnRenamed("prefix", "keys"), "ngram-sets")
+    near = families(whole, percent, ranked=True)
+    members = whole.select("code", "at").join(near.withColumnRenamed("node", "code"), "code", "left")
+    members = members.select(F.coalesce("root", "code").alias("family"), "code", "at")
+    # Any number will do for texts whose rows all lack a key.
+    keyed = [rows.withColumn("at", F.coalesce("at", F.lit(-1))) for rows in (texts, members)]
+    linked = connected(verified_links(*keyed, words, percent))
+    roots = whole.select("code", "at").join(linked.withColumnRenamed("node", "code"), "code", "left")
     roots = stored(roots.select("code", "at", F.coalesce("root", "code").alias("root")), "ngram-roots")
-    lowest = roots.groupBy("root").agg(F.min("at").alias("component_id"))
-    named = roots.join(lowest, "root").select("code", "component_id")
+    first = roots.groupBy("root").agg(F.min(F.struct(F.col("at").isNull(), "at", "code")).alias("first"))
+    named = roots.join(first, "root").select("code", F.col("first.at").alias("component_id"), F.col("first.code").alias("first_code"))
     return signed.join(named, "code", "left").select(
         F.col("at").alias(key),
         F.col("code").alias("text_code"),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "at").alias("component_id"),
+        F.coalesce("first_code", "code").alias("first_code"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrays import byte_slices
 from quarry.llm.shingles import mix, shingle_codes, word_codes
-from quarry.llm.similarity import candidate_links, connected, verified_links
+from quarry.llm.similarity import connected, families, sketch, verified_links
 from quarry.llm.text import stored
 
 #: Twelve bands of four values find 99.8% of pairs with a similarity of 0.8, and nearly all above.
@@ -41,7 +41,7 @@ def band_keys(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _signatures(paragraphs: DataFrame, words: int, min_words: int) -> DataFrame:
-    """``(doc, paragraph, at, code, size, keys)`` for paragraphs of at least ``min_words`` words."""
+    """``(doc, paragraph, at, code, size, keys, sketch)`` for paragraphs of at least ``min_words`` words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,13 +53,14 @@ def _signatures(paragraphs: DataFrame, words: int, min_words: int) -> DataFrame:
                 shingles, at = shingle_codes(codes, last, words)
                 keys = band_keys(shingles, at[np.append(np.diff(at) > 0, True)])
                 keys = keys[np.cumsum(np.diff(at) > 0)[long] - 1]
-                sizes = [len(np.unique(shingles[at[i] : at[i + 1]])) for i in long]
+                sets = [np.unique(shingles[at[i] : at[i + 1]].view(np.int64)) for i in long]
+                sizes, brief = pa.array(map(len, sets), pa.int64()), pa.array(map(sketch, sets), pa.binary())
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
                 rows = [batch.column(i).take(pa.array(first + long)) for i in range(4)]
-                names = ["doc", "paragraph", "at", "code", "size", "keys"]
-                yield pa.RecordBatch.from_arrays([*rows, pa.array(sizes, pa.int64()), lists], names)
+                names = ["doc", "paragraph", "at", "code", "size", "keys", "sketch"]
+                yield pa.RecordBatch.from_arrays([*rows, sizes, lists, brief], names)
 
-    form = "doc long, paragraph int, at long, code long, size long, keys array<long>"
+    form = "doc long, paragraph int, at long, code long, size long, keys array<long>, sketch binary"
     return paragraphs.mapInArrow(sign, form)
 
 
@@ -165,10 +166,10 @@ def repeated_passages(
         "doc", "paragraph", F.xxhash64("doc", "paragraph").alias("at"), F.xxhash64("text").alias("code"), "text"
     )
     signed = stored(_signatures(paragraphs, words, min_words), "passage-signatures")
-    groups = signed.groupBy(F.col("code").alias("group")).agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
-    near = connected(candidate_links(groups, percent)).select(F.col("node").alias("code"), F.col("root").alias("family"))
-    copies = signed.groupBy("code").agg(F.min("at").alias("at"))
-    members = copies.join(near, "code", "left").select(F.coalesce("family", "code").alias("family"), "code", "at")
+    whole = signed.groupBy("code").agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("size", "keys", "sketch")])
+    whole = stored(whole, "passage-sets")
+    near = families(whole, percent, ranked=False).withColumnsRenamed({"node": "code", "root": "family"})
+    members = whole.select("code", "at").join(near, "code", "left").select(F.coalesce("family", "code").alias("family"), "code", "at")
     linked = connected(verified_links(paragraphs.select("code", "at", "text"), members, words, percent))
     placed = signed.select("doc", "paragraph", "code").join(linked.withColumnRenamed("node", "code"), "code", "left")
     placed = stored(placed.select("doc", "paragraph", F.coalesce("root", "code").alias("component_id")), "passages")

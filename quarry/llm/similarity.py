@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import byte_slices
@@ -59,49 +59,117 @@ def connected(links: DataFrame) -> DataFrame:
         links = jumped.select("node", "root")
 
 
-def candidate_links(groups: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all of ``(group, size, keys)`` with a common key and sizes that allow a match.
+def sketch(codes: np.ndarray) -> bytes:
+    """A set's codes in about one bit each: for every place, whether an odd number of codes falls there."""
+    bits = 1 << min(16, max(6, (len(codes) - 1).bit_length()))
+    return np.packbits(np.bincount(codes & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
 
-    The postings are sorted over the cluster by key and size, so a frequent key spreads over many
-    tasks. Postings belong together as long as each is near the one before; a task links them all
-    with their smallest group, which makes flat stars rather than long chains. Where a task's
-    postings begin, the one before is another task's last; these few are linked in a step of their own.
+
+def may_match(size_a: int, sketch_a: bytes, size_b: int, sketch_b: bytes, percent: int) -> bool:
+    """False only if the sketches prove that two sets are less similar than ``percent`` / 100.
+
+    Each bit in which they differ stands for at least one code that only one set has.
     """
-    postings = groups.select(F.explode("keys").alias("token"), "size", "group")
-    order = ["token", "size", "group"]
+    while len(sketch_a) != len(sketch_b):
+        if len(sketch_a) < len(sketch_b):
+            sketch_a, sketch_b = sketch_b, sketch_a
+        half = len(sketch_a) // 2
+        folded = int.from_bytes(sketch_a[:half]) ^ int.from_bytes(sketch_a[half:])
+        sketch_a = folded.to_bytes(half)
+    apart = (int.from_bytes(sketch_a) ^ int.from_bytes(sketch_b)).bit_count()
+    both = size_a + size_b
+    return (100 + percent) * (both - apart) >= 2 * percent * both
+
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple[np.ndarray, ...] | None = None
+def _matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of ``code`` whose sizes and sketches allow a match."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            token, size, group = (batch.column(i).to_numpy() for i in range(3))
-            if not len(token):
+            rows = zip(*[batch.column(i).to_pylist() for i in range(2, 6)], strict=True)
+            yield batch.select([0, 1]).filter(pa.array([may_match(*row, percent) for row in rows], pa.bool_()))
+
+    first, second = (sets.select(F.col("code").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    sized = pairs.join(first, "a").join(second, "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b")
+    return sized.mapInArrow(check, "a long, b long")
+
+
+def _shared_postings(groups: DataFrame, percent: int) -> DataFrame:
+    """``(key, size, place, lead, first)``: the postings of keys that several groups have.
+
+    ``first`` is the smallest ``lead`` among the postings next to it that have its key and a size
+    near its own. Postings are sorted over the cluster, so a frequent key spreads over many tasks;
+    a few single ones, at the ends of batches, stay in.
+    """
+    order = ["key", "size", "lead"]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            edge = [] if last else [(token[0], size[0], group[0])]
-            if last:
-                token, size, group = (np.append(a, b) for a, b in zip(last, (token, size, group), strict=True))
-            near = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            key, size, lead = (batch.column(i).to_numpy() for i in range(3))
+            near = (key[1:] == key[:-1]) & (100 * size[:-1] >= percent * size[1:])
             starts = np.flatnonzero(np.append(True, ~near))
-            lowest = np.repeat(np.minimum.reduceat(group, starts), np.diff(np.append(starts, len(group))))
-            other = group != lowest
-            yield rows(lowest[other], group[other], edge)
-            last = token[-1:], size[-1:], group[-1:]
-        if last:
-            yield rows(group[:0], group[:0], [tuple(x[0] for x in last)])
-
-    def rows(a: np.ndarray, b: np.ndarray, edge: list[tuple]) -> pa.RecordBatch:
-        none = [None] * len(a)
-        token, size, group = zip(*edge, strict=True) if edge else ((), (), ())
-        columns = [[*a, *group], [*b, *group], [*none, *token], [*none, *size]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "token", "size"])
+            lowest = np.repeat(np.minimum.reduceat(lead, starts), np.diff(np.append(starts, len(lead))))
+            same = key[1:] == key[:-1]
+            shared = np.append(True, same) | np.append(same, True)
+            marked = pa.RecordBatch.from_arrays([*batch.columns, pa.array(lowest)], [*batch.schema.names, "first"])
+            yield marked.filter(pa.array(shared))
 
+    postings = groups.select("size", "lead", F.posexplode("keys").alias("place", "key")).select(*order, "place")
     spread = postings.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(spread.mapInArrow(link, "a long, b long, token long, size long"), "candidate-links")
-    # Two rows per task.
-    before = Window.partitionBy("token").orderBy("size", "b")
-    edges = found.filter("token is not null").select(
-        F.lag("a").over(before).alias("a"), "b", (100 * F.lag("size").over(before) >= percent * F.col("size")).alias("near")
+    return stored(spread.mapInArrow(mark, "key long, size long, lead long, place int, first long"), "shared-postings")
+
+
+def families(sets: DataFrame, percent: int, ranked: bool) -> DataFrame:
+    """``(node, root)``: candidates for a match of ``percent`` / 100, as connected components.
+
+    ``sets`` has a row per ``code``, with its ``size``, ``keys`` and ``sketch``. Sets that match have a key in common. If
+    ``ranked``, keys are the first codes of a set in an order that all sets share, so a key's place
+    bounds what two sets can have in common.
+
+    Only pairs that sketches can't rule out are links, so a chain of quotations joins nothing.
+    Each set is first tried with one set per key, which joins most copies. What is left are pairs
+    with a common key in different components, so a large group of copies never makes all its pairs.
+    """
+    # Sets of equal size and keys are one group, which goes by the smallest code in it.
+    sets = sets.withColumn("group", F.xxhash64("size", "keys"))
+    leads = sets.groupBy("group").agg(F.min("code").alias("lead"))
+    sets = stored(sets.join(leads, "group").drop("group"), "candidate-groups")
+    groups = sets.filter("code = lead").select("lead", "size", "keys")
+    postings = _shared_postings(groups, percent)
+    firsts = postings.select("key", "first").distinct()
+    lowest = firsts.groupBy("key").agg(F.min("first").alias("a"))
+    tries = (
+        sets.select(F.col("lead").alias("a"), F.col("code").alias("b"))
+        .union(postings.select(F.col("first").alias("a"), F.col("lead").alias("b")))
+        .union(firsts.join(lowest, "key").select("a", F.col("first").alias("b")))
+    )
+    codes = sets.select("code", "size", "sketch")
+    joined = connected(_matching(tries.filter("a != b").distinct(), codes, percent))
+
+    member = sets.select("code", "lead").join(joined.withColumnRenamed("node", "code"), "code", "left")
+    member = stored(member.select("code", "lead", F.coalesce("root", "code").alias("root")), "set-roots")
+    placed = postings.join(member.select("lead", "root").distinct(), "lead")
+    several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    placed = stored(placed.join(several.select("key"), "key").select("key", "root", "lead", "size", "place"), "open-postings")
+    ends = placed.select("key", "root").distinct()
+    one, two = (placed.select("key", *[F.col(c).alias(f"{c}_{e}") for c in placed.columns[1:]]) for e in "ab")
+    meet = ends.withColumnRenamed("root", "root_a").join(ends.withColumnRenamed("root", "root_b"), "key").filter("root_a < root_b")
+    left = [F.col(f"size_{e}") - (F.col(f"place_{e}") if ranked else 0) for e in "ab"]
+    enough = (100 + percent) * F.least(*left, "size_a", "size_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    pairs = meet.join(one, ["key", "root_a"]).join(two, ["key", "root_b"]).filter(enough)
+    # Sets with equal keys may also be in different components.
+    apart = member.select("lead", F.col("root").alias("root_a")).distinct().join(
+        member.select("lead", F.col("root").alias("root_b")).distinct(), "lead"
     )
-    return found.filter("token is null").select("a", "b").union(edges.filter("near").select("a", "b")).distinct()
+    apart = apart.filter("root_a < root_b").select(F.col("lead").alias("lead_a"), "root_a", F.col("lead").alias("lead_b"), "root_b")
+    pairs = pairs.select("lead_a", "root_a", "lead_b", "root_b").union(apart).distinct()
+    for end in "ab":
+        own = member.select(F.col("lead").alias(f"lead_{end}"), F.col("root").alias(f"root_{end}"), F.col("code").alias(end))
+        pairs = pairs.join(own, [f"lead_{end}", f"root_{end}"])
+    late = _matching(pairs.select("a", "b"), codes, percent)
+    return connected(joined.select(F.col("root").alias("a"), F.col("node").alias("b")).union(late))
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
