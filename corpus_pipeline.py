@@ -38,7 +38,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that share four fifths of their five-word sequences, the first by id."""
     groups = join_similar(docs, words=5, percent=80)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_code") == F.col("first_code"))).select(
         F.col("doc_id").alias("_id"), F.col("text_code").alias("_code")
     )
     code = F.xxhash64(F.coalesce("text", F.lit("")))
