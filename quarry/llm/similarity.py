@@ -6,15 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import byte_slices
 from quarry.llm.shingles import shingle_codes, word_codes
 from quarry.llm.text import stored
 
-#: Texts that are compared with each other at once; a larger group is cut, and its parts meet in pairs.
+#: Texts that are compared with each other at once; a larger family is cut into parts, which share some hubs.
 BLOCK = 2000
+HUBS = 64
 TOKENS_AT_ONCE = 4096
 TEXTS_PER_LOT = 1000
 
@@ -206,20 +207,24 @@ def verified_links(texts: DataFrame, members: DataFrame, k: int, percent: int) -
 
     ``texts`` has ``code`` (names a text), ``at`` (any number that spreads its copies) and
     ``text``. ``members`` has ``family, code, at``: one copy of each candidate, and the family
-    within which it may have partners. Every two texts of a family are compared exactly, but only
-    the links of a spanning tree come out. A family above ``BLOCK`` is cut into parts, and all
-    pairs of parts are compared in tasks of their own.
+    within which it may have partners. Only the links of a spanning tree come out.
+
+    A family above ``BLOCK`` is cut into parts, and some ``HUBS`` of its texts go to every part. All
+    texts of a part are compared exactly, which joins most copies. The texts that are then still
+    outside the family's largest component are compared with all others of the family.
     """
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("n"))
-    sized = stored(members.join(sizes.filter("n > 1"), "family"), "families")
+    sized = members.join(sizes.filter("n > 1"), "family")
+    sized = stored(sized.withColumn("part", F.pmod(F.xxhash64("code", F.lit(1)), F.col("parts")).cast("int")), "families")
     lots = max(1, sized.count() // TEXTS_PER_LOT)
-    part = F.pmod(F.xxhash64("code", F.lit(1)), F.col("parts")).cast("int")
-    small = F.concat(F.lit("lot "), F.pmod("family", F.lit(lots)).cast("string"))
-    meets = F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != part),
-        lambda p: F.concat_ws(" ", F.col("family"), F.least(p, part), F.greatest(p, part)),
-    )
-    placed = sized.select("code", "at", "family", F.explode(F.when(F.col("parts") > 1, meets).otherwise(F.array(small))).alias("lot"))
+
+    def each(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    small = F.array(F.concat(F.lit("lot "), F.pmod("family", F.lit(lots)).cast("string")))
+    hub = F.pmod(F.xxhash64("code", F.lit(2)), F.col("n")) < HUBS
+    lot = F.transform(F.when(hub, each("parts")).otherwise(F.array("part")), lambda p: F.concat_ws(" ", "family", p))
+    placed = sized.select("code", "at", "family", F.explode(F.when(F.col("parts") > 1, lot).otherwise(small)).alias("lot"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -240,5 +245,21 @@ def verified_links(texts: DataFrame, members: DataFrame, k: int, percent: int) -
             b.append(codes[rows[root[moved]]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    joined = texts.join(placed, ["code", "at"]).select("lot", "family", "code", "text")
-    return joined.groupBy("lot").applyInArrow(compare, "a long, b long")
+    def compared(placed: DataFrame) -> DataFrame:
+        joined = texts.join(placed, ["code", "at"]).select("lot", "family", "code", "text")
+        return stored(joined.groupBy("lot").applyInArrow(compare, "a long, b long"), "verified-links")
+
+    links = compared(placed)
+    large = sized.filter("parts > 1")
+    if large.isEmpty():
+        return links
+    large = large.join(connected(links).withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    large = stored(large, "large-families")
+    main = large.groupBy("family", "root").count().groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    outside = large.join(main, "family").filter("root != main").drop("main")
+    blocks = outside.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    outside = outside.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("code", F.lit(3)), F.col("blocks")).cast("int"))
+    with_all = outside.select("code", "at", "family", "block", F.explode(each("parts")).alias("part"))
+    others = large.join(blocks, "family").select("code", "at", "family", F.explode(each("blocks")).alias("block"), "part")
+    meet = with_all.union(others).distinct().select("code", "at", "family", F.concat_ws(" ", "family", "block", "part").alias("lot"))
+    return links.union(compared(stored(meet, "open-families")))
