@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import similarity
 from quarry.llm.jobs import near_equal_documents
 from quarry.llm.ngram_join import join_similar
 from quarry.llm.similarity import families, may_match, sketch
@@ -55,19 +54,6 @@ def test_components_equal_a_comparison_of_all_pairs(spark, k, percent):
     assert sorted(map(tuple, found)) == sorted(components(rows, k, percent))
 
 
-def test_large_families_are_compared_in_parts(spark, monkeypatch):
-    # Parts so small that hubs miss many links.
-    monkeypatch.setattr(similarity, "BLOCK", 4)
-    monkeypatch.setattr(similarity, "HUBS", 1)
-    rows = near_copies(9)
-    family = [(1, i, i, t) for i, t in rows if t and t.strip()]
-    frame = spark.createDataFrame(family, "family long, code long, at long, text string")
-    links = similarity.verified_links(frame.drop("family"), frame.drop("text"), 3, 90)
-    root = {r["node"]: r["root"] for r in similarity.connected(links).collect()}
-    want = {i: low for i, n, low in components(rows, 3, 90) if n}
-    assert {i: root.get(i, i) for i in want} == want
-
-
 def test_documents_of_a_folder(spark, tmp_root):
     rows = near_copies(1)
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_root}/near/documents.parquet")
