@@ -84,6 +84,23 @@ def test_quotations_join_no_families(spark):
     assert families(frame, 80, ranked=False).count() == 0
 
 
+def test_a_group_of_copies_is_compared_through_few_pairs(spark):
+    rng = np.random.default_rng(8)
+    base, sets = rng.integers(0, 1 << 62, 400), []
+    for i in range(300):
+        own = np.concatenate([base, rng.integers(0, 1 << 62, 10)])
+        sets.append((i, len(own), own[::20].tolist(), sketch(own)))
+    frame = spark.createDataFrame(sets, "code long, size long, keys array<long>, sketch binary")
+    compared = []
+
+    def compare(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    assert {r["root"] for r in families(frame, 80, ranked=False, compare=compare).collect()} == {0}
+    assert 299 <= sum(compared) < 600
+
+
 def test_rows_without_a_key_or_with_a_repeated_one(spark):
     base = made_up(np.random.default_rng(7), 100)
     copies = [" ".join([*base[:i], "new", *base[i + 1 :]]) for i in (20, 50, 80)]
