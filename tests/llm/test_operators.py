@@ -139,6 +139,12 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs_frame(spark, []))[1].count() == 0
 
 
+def test_slots_of_a_mix_are_not_sent_to_every_task(spark):
+    rows = [(i, "one two three", "ab"[i % 2]) for i in range(50)]
+    _, pieces = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=16)
+    assert "Broadcast" not in pieces._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packing(spark):
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 500)
