@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import warc
+from quarry.llm import vector_search, warc
 from quarry.llm.language_id import fit_filters, identify_language
 from quarry.llm.ngram_join import join_similar
 from quarry.llm.packing import best_fit, pack_documents
@@ -218,6 +218,16 @@ def test_vectors(spark):
     assert nearest_vectors(frame.filter("vec_id > 999"), frame).count() == 0
 
 
+def test_a_query_is_held_once_for_all_its_lists(spark, monkeypatch):
+    rng, tables = np.random.default_rng(3), {}
+    rows = [(i, rng.standard_normal(8).tolist()) for i in range(400)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    write = vector_search.stored
+    monkeypatch.setattr(vector_search, "stored", lambda df, name: tables.setdefault(name, write(df, name)))
+    found = nearest_vectors(frame, frame.filter("vec_id % 20 = 0"), k=5)
+    assert found.count() == 100 and tables["vector-queries"].count() == 20
+
+
 def test_kept_words_give_the_tokenizers_ids():
     from quarry.llm.packing import WordEncoder
 
