@@ -79,7 +79,8 @@ def suggest_corrections(missing: DataFrame, vocabulary: DataFrame) -> DataFrame:
     asked = missing.where("term != ''").select("corpus", "term").distinct()
     asked = asked.withColumn("key", F.explode_outer(search_keys(F.col("term"))))
     distance = F.levenshtein("term", "suggestion", MAX_DISTANCE)
-    met = asked.join(known, ["corpus", "key"]).withColumn("distance", distance).where("distance >= 0")
+    # A term has a hundred keys and more, so the small vocabulary that Spark sees is no table to send around.
+    met = asked.join(known.hint("merge"), ["corpus", "key"]).withColumn("distance", distance).where("distance >= 0")
     best = F.min(F.struct("distance", (-F.col("df")).alias("rare"), "suggestion")).alias("best")
     return met.groupBy("corpus", "term").agg(best).select(
         "corpus", "term", "best.suggestion", F.col("best.distance").cast("int").alias("distance"), (-F.col("best.rare")).alias("df")

@@ -38,3 +38,11 @@ def test_equals_comparing_all_terms(spark):
             d, df, t = min(near)
             want.add((corpus, term, t, d, -df))
     assert {tuple(r) for r in got.collect()} == want and len(want) > 100
+
+
+def test_keys_of_a_vocabulary_are_not_sent_to_every_task(spark, tmp_root):
+    spark.createDataFrame([("x", "word", 2)], "corpus string, term string, df long").write.parquet(f"{tmp_root}/vocab")
+    vocab = spark.read.parquet(f"{tmp_root}/vocab")
+    found = suggest_corrections(spark.createDataFrame([("x", "wrd")], "corpus string, term string"), vocab)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("x", "wrd", "word", 1, 2)]
