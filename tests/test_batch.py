@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import analysis, batch, ranking
 
@@ -82,3 +83,30 @@ def test_a_search_loads_tuned_parameters(spark, data_dir, tmp_root):
     want = batch.batch_search(request_jobs.read_search_requests(spark, root), index, k1=0.5, b=0.25).collect()
     assert sorted(got.collect()) == sorted(want)
     assert sorted(want) != sorted(batch.batch_search(request_jobs.read_search_requests(spark, root), index).collect())
+
+
+def test_blocks_return_only_the_best_of_each_query(spark, monkeypatch):
+    from quarry.operators import dense
+
+    monkeypatch.setattr(dense, "DOCS_PER_BLOCK", 40)
+    monkeypatch.setattr(dense, "LEAST_QUERIES", 1)
+    rows = [("a", i % 90 if i else None, ["x"] * (i % 4) + ["y"] * (i % 3) + ["z"]) for i in range(100)]
+    tokens = spark.createDataFrame(rows, "corpus string, id long, words_clean array<string>")
+    asked = [(1, "x", "a", 5, None), (2, "x y z", "a", 7, "okapi"), (3, "x x y", "a", 30, None), (4, "none", "a", 3, None), (5, "x none", "a", 95, "okapi")]
+    reqs = spark.createDataFrame(asked, "request_id long, query_text string, corpus string, k int, scoring string")
+    queries = batch.distinct_queries(batch.keyed(batch.normalize_requests(reqs))).withColumn("qid", F.monotonically_increasing_id()).checkpoint()
+    counts = batch.block_scores(queries, batch.index_from_tokens(tokens)).groupBy("qid").count().join(queries, "qid").collect()
+    assert len(counts) == 5 and all(r["count"] <= 3 * r["kmax"] for r in counts)
+
+    got = {}
+    for r in batch.batch_search(reqs, tokens).orderBy("request_id", "rank").collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["id"], r["score"]))
+    for rid, text, _, k, scoring in asked:
+        one = ranking.search(tokens, analysis.query_terms(spark, text), k=k, scoring=scoring or "additive", ids_unique=False)
+        assert got[rid] == [tuple(x) for x in one.orderBy("rank").collect()], rid
+
+
+def test_a_query_text_is_analyzed_once(spark):
+    texts = spark.createDataFrame([("a b a",)], "query_text string")
+    plan = texts.select(batch.query_terms_column(F.col("query_text")).alias("terms"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
