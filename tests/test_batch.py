@@ -110,3 +110,16 @@ def test_a_query_text_is_analyzed_once(spark):
     texts = spark.createDataFrame([("a b a",)], "query_text string")
     plan = texts.select(batch.query_terms_column(F.col("query_text")).alias("terms"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1
+
+
+def test_answers_meet_their_pages_in_many_tasks(spark):
+    import re
+
+    from quarry.plans import request_jobs
+
+    tokens = spark.createDataFrame(CORPUS, "corpus string, id long, words_clean array<string>")
+    reqs = spark.createDataFrame(REQUESTS, "request_id long, query_text string, corpus string, k int, scoring string")
+    pages = tokens.select("corpus", "id", F.array_join("words_clean", " ").alias("content"))
+    found = request_jobs._answered_pages(reqs, pages, batch.index_from_tokens(tokens))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(request_id#\d+L, rank#\d+, 8\), REPARTITION_BY_NUM", plan)
