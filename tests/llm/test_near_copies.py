@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.jobs import near_equal_documents
 from quarry.llm.ngram_join import join_similar
-from quarry.llm.similarity import families, may_match, sketch
+from quarry.llm.similarity import _open_pairs, families, may_match, sketch
 
 
 def made_up(rng, n, words=5000):
@@ -110,3 +110,12 @@ def test_rows_without_a_key_or_with_a_repeated_one(spark):
         rows = out.collect()
         assert {r["component_id"] for r in rows} == {max((i for i in ids if i), default=None)}
         assert len({r["first_code"] for r in rows}) == 1
+
+
+def test_pairs_left_open_come_up_once_and_only_for_near_sizes(spark):
+    # Made-up sets with ten common keys: 40 of one size and 40 of three times that size, all on their own.
+    rows = [(key, i, i, 100 + 200 * (i % 2), key) for i in range(80) for key in range(10)]
+    frame = spark.createDataFrame(rows, "key long, root long, lead long, size long, place int")
+    found = [frozenset((r["lead_a"], r["lead_b"])) for r in _open_pairs(frame, 80, ranked=True).collect()]
+    assert len(found) == len(set(found)) == 2 * 40 * 39 // 2
+    assert all(sum(pair) % 2 == 0 for pair in found)
